@@ -18,7 +18,7 @@ from skucast.operators import orders as O
 from skucast.operators import quality as Q
 from skucast.operators import series as S
 from skucast.operators.inventory import stockout_days as _stockout_days
-from skucast.session import new_run_dir
+from skucast.session import materialize, new_run_dir
 from skucast.sources.tables import read_source
 from skucast.sources.writers import write_table
 
@@ -127,6 +127,28 @@ class SalesFacts:
         s = self.settings
         return S.flag_eligibility(self.winsorized, s.min_history_weeks, s.activity_window_weeks)
 
+    # -- materialized facts ----------------------------------------------------
+    # Forecast runs read the facts many times (training split, caps, scoring,
+    # display); checkpointing them once keeps those plans short and lets a lost
+    # executor re-read the facts instead of recomputing them from raw lines.
+    @cached_property
+    def labels_table(self) -> DataFrame:
+        return materialize(self.labels)
+
+    @cached_property
+    def daily_table(self) -> DataFrame:
+        return materialize(self.daily)
+
+    @cached_property
+    def weekly_table(self) -> DataFrame:
+        s = self.settings
+        weeks = S.weekly_rollup(self.daily_table)
+        refs = S.reference_quantile(weeks, s.winsor_ref_exclude_weeks, s.scoring_max_low_stock_days,
+                                    s.input_winsor_multiple)
+        return materialize(
+            S.flag_eligibility(S.winsorize(weeks, refs), s.min_history_weeks, s.activity_window_weeks)
+        )
+
 
 # -- data tests -------------------------------------------------------------
 
