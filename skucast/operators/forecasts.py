@@ -28,7 +28,7 @@ def training_split(weekly: DataFrame, holdout_weeks: int | None = None, by: Sequ
     holdout is read from a ``holdout_weeks`` column.
     """
     max_week = weekly.agg(F.max("week_start").alias("_max_week"))
-    hold = F.lit(holdout_weeks) if holdout_weeks is not None else F.col("holdout_weeks")
+    hold = F.lit(holdout_weeks) if holdout_weeks is not None else F.col("holdout_weeks").cast("int")
     kept = (
         weekly.crossJoin(F.broadcast(max_week))
         .filter(
@@ -65,7 +65,7 @@ def forecast_naive(
         *by,
         F.lit(NAIVE_MODEL).alias("model_name"),
         "sku",
-        F.date_add(F.col("train_end_week"), F.col("_k") * 7).alias("forecast_week_start"),
+        F.date_add(F.col("train_end_week"), (F.col("_k") * 7).cast("int")).alias("forecast_week_start"),
         m.alias("forecast_value"),
         F.greatest(m - F.lit(NAIVE_Z) * s, F.lit(0.0)).alias("lower_bound"),
         (m + F.lit(NAIVE_Z) * s).alias("upper_bound"),
