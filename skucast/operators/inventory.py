@@ -109,18 +109,20 @@ def trailing_sales_rate(
 ) -> DataFrame:
     """Units per day sold per raw SKU over the ``days`` days before each snapshot date.
 
-    ``lines`` are deduplicated order lines with SKUs as typed.  Each line is
-    matched to the (few) snapshot dates whose window contains it through a
-    range condition on the small date list, which Spark broadcasts.
+    ``lines`` are deduplicated order lines with SKUs as typed.  Lines are first
+    summed per SKU and day, then each day total is matched to the snapshot
+    dates whose window contains it.  The date list holds one row per snapshot
+    day, so broadcasting it for the range join is bounded by the calendar.
     """
     kept = lines.filter(global_exclusions(rules) & demand_exclusions(rules, keep_nulls=True))
+    per_day = kept.groupBy("sku", "order_date").agg(F.sum("net_qty").alias("_units"))
     d = dates.select(F.col("snapshot_date")).distinct()
-    joined = kept.join(
+    joined = per_day.join(
         F.broadcast(d),
-        (kept.order_date >= F.date_sub(d.snapshot_date, days)) & (kept.order_date < d.snapshot_date),
+        (per_day.order_date >= F.date_sub(d.snapshot_date, days)) & (per_day.order_date < d.snapshot_date),
     )
     return joined.groupBy("snapshot_date", "sku").agg(
-        (F.sum("net_qty") / F.lit(float(days))).alias("avg_daily_sales_14d")
+        (F.sum("_units") / F.lit(float(days))).alias("avg_daily_sales_14d")
     )
 
 
