@@ -85,8 +85,12 @@ def refresh_labels(
 
 
 def write_vintage(vintage: DataFrame, path: str) -> None:
-    """Replace the run date's rows of a forecast table; an empty vintage aborts."""
-    write_dated(vintage.select(*[f.name for f in FORECASTS.fields]), path, "forecast_run_date")
+    """Replace the run date's rows of each model in the vintage; an empty vintage aborts.
+
+    The table is partitioned by model and run date, so one model's rerun
+    never touches another model's vintage of the same day.
+    """
+    write_dated(vintage.select(*[f.name for f in FORECASTS.fields]), path, ["model_name", "forecast_run_date"])
 
 
 def read_vintages(spark: SparkSession, path: str) -> DataFrame:

@@ -40,3 +40,32 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint so lost executors recompute nothing upstream."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (like ``--py-files``).
+
+    Grouped pandas tasks import the per-series fitters from this package.  The
+    package is zipped once per Spark application and added with ``addPyFile``;
+    Spark copies it to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    out = os.path.join(tempfile.mkdtemp(prefix="skucast-py-"), "skucast.zip")
+    with zipfile.ZipFile(out, "w") as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(out)
+    _SHIPPED.add(id(sc))

@@ -33,18 +33,23 @@ def is_empty(df: DataFrame) -> bool:
     return len(df.limit(1).collect()) == 0
 
 
-def write_dated(df: DataFrame, path: str, date_col: str) -> None:
-    """Replace the ``date_col`` partitions present in ``df`` and keep all others.
+def write_dated(df: DataFrame, path: str, date_col: str | Sequence[str]) -> None:
+    """Replace the partitions present in ``df`` and keep all others.
+
+    ``date_col`` names the partition column(s), for example the run date, or
+    the model name and run date of a forecast table.
 
     Uses dynamic partition overwrite, so re-running a date replaces it instead
     of appending a second copy.  An empty frame aborts before anything is written.
     """
     if is_empty(df):
         raise EmptyWriteError(f"refusing to write an empty frame to {path}")
+    cols = [date_col] if isinstance(date_col, str) else list(date_col)
     (
-        df.write.mode("overwrite")
+        df.sortWithinPartitions(*cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
+        .partitionBy(*cols)
         .parquet(path)
     )
 
