@@ -99,8 +99,12 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def read(self) -> DataFrame:
-        v = self.current_version()
+    def read(self, at_most: int | None = None) -> DataFrame:
+        """The newest committed version, or the newest at or below ``at_most``."""
+        versions = self._versions()
+        if at_most is not None:
+            versions = [x for x in versions if x <= at_most]
+        v = versions[-1] if versions else None
         if v is None:
             if self.schema is None:
                 raise FileNotFoundError(self.path)
@@ -110,15 +114,23 @@ class VersionedTable:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         return df
 
-    def write(self, df: DataFrame, sort_by: Sequence[str] = ()) -> int:
-        """Write ``df`` as the next version and return its number."""
-        fs, p = _fs(self.spark, self.path)
-        existing = []
-        if fs.exists(p):
-            for st in fs.listStatus(p):
-                m = _VERSION.match(st.getPath().getName())
-                if m:
-                    existing.append(int(m.group(1)))
-        nxt = (max(existing) + 1) if existing else 1
-        write_table(df, f"{self.path}/v={nxt:06d}", sort_by)
-        return nxt
+    def has_version(self, version: int) -> bool:
+        return version in self._versions()
+
+    def write(self, df: DataFrame, sort_by: Sequence[str] = (), version: int | None = None) -> int:
+        """Write ``df`` as the next version (or as ``version``) and return its number.
+
+        Writing a given version again replaces it, which makes a replayed
+        streaming batch idempotent.
+        """
+        if version is None:
+            fs, p = _fs(self.spark, self.path)
+            existing = []
+            if fs.exists(p):
+                for st in fs.listStatus(p):
+                    m = _VERSION.match(st.getPath().getName())
+                    if m:
+                        existing.append(int(m.group(1)))
+            version = (max(existing) + 1) if existing else 1
+        write_table(df, f"{self.path}/v={version:06d}", sort_by)
+        return version
