@@ -25,13 +25,14 @@ def daily_sales(lines: DataFrame) -> DataFrame:
 def fill_calendar(sales: DataFrame) -> DataFrame:
     """One row per SKU and day from its first sale to the global last sale date.
 
-    The global last date is a one-row aggregate, so broadcasting it is free;
-    the calendar is generated per SKU with ``sequence`` and the day sums are
-    joined back on (sku, date).
+    One per-SKU aggregate gives each first date and, reduced again, the
+    global last date (a single row, so broadcasting it is free); the calendar
+    is generated per SKU with ``sequence`` and the day sums are joined back on
+    (sku, date).
     """
-    last = sales.agg(F.max("sales_date").alias("_last"))
-    first = sales.groupBy("sku").agg(F.min("sales_date").alias("_first"))
-    days = first.crossJoin(F.broadcast(last)).select(
+    span = sales.groupBy("sku").agg(F.min("sales_date").alias("_first"), F.max("sales_date").alias("_max"))
+    last = span.agg(F.max("_max").alias("_last"))
+    days = span.crossJoin(F.broadcast(last)).select(
         "sku", F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("sales_date")
     )
     return days.join(sales, on=["sku", "sales_date"], how="left").select(
