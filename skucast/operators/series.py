@@ -22,40 +22,83 @@ def daily_sales(lines: DataFrame) -> DataFrame:
     )
 
 
-def fill_calendar(sales: DataFrame) -> DataFrame:
-    """One row per SKU and day from its first sale to the global last sale date.
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    One per-SKU aggregate gives each first date and, reduced again, the
-    global last date (a single row, so broadcasting it is free); the calendar
-    is generated per SKU with ``sequence`` and the day sums are joined back on
-    (sku, date).
+
+def calendar_days(
+    sales: DataFrame, stockouts: DataFrame | None = None, partitions: int | None = None
+) -> DataFrame:
+    """Gap-free (sku, day) rows with raw units and, given stock-outs, the stock-out flag.
+
+    Calendar rows (from each SKU's first sale to the global last sale date),
+    sales rows and stock-out rows are stacked and summed per (sku, day), so
+    gap filling and flagging are one aggregation instead of two joins.  The
+    stack is hash-partitioned by ``sku`` into an explicit number of
+    partitions: every later per-SKU window, weekly group and join on ``sku``
+    reuses that partitioning, and adaptive execution does not merge these
+    CPU-heavy partitions.  The global last date is a one-row aggregate.
     """
     span = sales.groupBy("sku").agg(F.min("sales_date").alias("_first"), F.max("sales_date").alias("_max"))
     last = span.agg(F.max("_max").alias("_last"))
-    days = span.crossJoin(F.broadcast(last)).select(
-        "sku", F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("sales_date")
+    cal = span.crossJoin(F.broadcast(last)).select(
+        "sku",
+        F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("sales_date"),
+        F.lit(0).cast("long").alias("_units"),
+        F.lit(True).alias("_cal"),
+        F.lit(False).alias("_oos"),
+    )
+    parts = [cal, sales.select("sku", "sales_date", F.col("net_qty").cast("long").alias("_units"),
+                               F.lit(False).alias("_cal"), F.lit(False).alias("_oos"))]
+    if stockouts is not None:
+        parts.append(stockouts.select("sku", F.col("inventory_date").alias("sales_date"),
+                                      F.lit(0).cast("long").alias("_units"), F.lit(False).alias("_cal"),
+                                      F.lit(True).alias("_oos")))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    days = rows.repartition(_partitions(sales, partitions), "sku").groupBy("sku", "sales_date").agg(
+        F.sum("_units").cast("long").alias("net_qty_raw"),
+        F.bool_or("_cal").alias("_in_calendar"),
+        F.bool_or("_oos").alias("is_low_stock"),
+    )
+    return days.filter(F.col("_in_calendar")).drop("_in_calendar")
+
+
+def fill_calendar(sales: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per SKU and day from its first sale to the global last sale date (0 when no sale)."""
+    return calendar_days(sales, None, partitions).select("sku", "sales_date", "net_qty_raw")
+
+
+def launch_window(days: DataFrame, launch_weeks: int = 12) -> DataFrame:
+    """Add ``in_launch_window``: earlier than the SKU's first day + 7 * launch_weeks days."""
+    by_sku = Window.partitionBy("sku")
+    return days.withColumn(
+        "in_launch_window",
+        F.col("sales_date") < F.date_add(F.min("sales_date").over(by_sku), 7 * launch_weeks),
     )
-    return days.join(sales, on=["sku", "sales_date"], how="left").select(
-        "sku", "sales_date", F.coalesce(F.col("net_qty"), F.lit(0)).cast("long").alias("net_qty_raw")
+
+
+def flagged_calendar(sales: DataFrame, stockouts: DataFrame, launch_weeks: int = 12,
+                     partitions: int | None = None) -> DataFrame:
+    """Gap-free days with both flags, from daily sales and stock-outs in one pass."""
+    days = calendar_days(sales, stockouts, partitions)
+    return launch_window(days, launch_weeks).select(
+        "sku", "sales_date", "net_qty_raw", "is_low_stock", "in_launch_window"
     )
 
 
 def flag_days(daily: DataFrame, stockouts: DataFrame, launch_weeks: int = 12) -> DataFrame:
     """Add ``is_low_stock`` (a stock-out row exists) and ``in_launch_window``
-    (earlier than first sale + 7 * launch_weeks days)."""
+    (earlier than first sale + 7 * launch_weeks days) to calendar rows."""
     out_days = stockouts.select(
         "sku", F.col("inventory_date").alias("sales_date"), F.lit(True).alias("_oos")
     )
-    by_sku = Window.partitionBy("sku")
-    flagged = daily.join(out_days, on=["sku", "sales_date"], how="left")
-    return flagged.select(
-        "sku",
-        "sales_date",
-        "net_qty_raw",
-        F.col("_oos").isNotNull().alias("is_low_stock"),
-        (F.col("sales_date") < F.date_add(F.min("sales_date").over(by_sku), 7 * launch_weeks)).alias(
-            "in_launch_window"
-        ),
+    flagged = daily.join(out_days, on=["sku", "sales_date"], how="left").withColumn(
+        "is_low_stock", F.col("_oos").isNotNull()
+    )
+    return launch_window(flagged, launch_weeks).select(
+        "sku", "sales_date", "net_qty_raw", "is_low_stock", "in_launch_window"
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,7 +92,7 @@ class SalesFacts:
 
     @cached_property
     def flagged_days(self) -> DataFrame:
-        return S.flag_days(self.calendar, self.stockouts, self.settings.launch_weeks)
+        return S.flagged_calendar(self.daily_sales, self.stockouts, self.settings.launch_weeks)
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -131,13 +132,26 @@ class SalesFacts:
     # Forecast runs read the facts many times (training split, caps, scoring,
     # display); checkpointing them once keeps those plans short and lets a lost
     # executor re-read the facts instead of recomputing them from raw lines.
+    @cached_property
+    def _shared_clean_lines(self) -> DataFrame:
+        # Labels and daily facts both start from the cleaned lines; keeping one
+        # pass of them (memory, spilling to disk) avoids a second shuffle of
+        # every order line.  Losing an executor only recomputes its blocks.
+        return self.clean_lines.persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def labels_table(self) -> DataFrame:
-        return materialize(self.labels)
+        return materialize(L.sku_labels(self._shared_clean_lines, self.brand_keys))
 
     @cached_property
     def daily_table(self) -> DataFrame:
-        return materialize(self.daily)
+        s = self.settings
+        demand = O.exclude_non_demand(self._shared_clean_lines, self.rules)
+        scoped = O.scope_filter(demand, self.labels_table, self.rules)
+        flagged = S.flagged_calendar(S.daily_sales(scoped), self.stockouts, s.launch_weeks)
+        daily = materialize(S.impute_censored(flagged))
+        self._shared_clean_lines.unpersist()
+        return daily
 
     @cached_property
     def weekly_table(self) -> DataFrame:
@@ -157,7 +171,6 @@ NON_BLOCKING_CHECKS = frozenset({"non_negative"})
 
 def quality_report(daily: DataFrame, weekly: DataFrame, stockouts: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per data test with its violation count, passing or not."""
-    spark = daily.sparkSession
     parts = []
 
     def add(check: str, table: str, column: str, violations: DataFrame, count_expr=None):
@@ -182,7 +195,6 @@ def quality_report(daily: DataFrame, weekly: DataFrame, stockouts: DataFrame, la
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    del spark
     return out.withColumn("passed", F.col("n_violations") == 0)
 
 
