@@ -218,3 +218,15 @@ select * from (
     from stock_metrics group by sku
 ) where n_rows <> expected_rows
 """
+CHECK_NOT_NULL_KEYS_SQL = FACTS_CTES + """
+select * from (
+    select 'order_line_items' as table_name, 'sku' as column_name, count(*) filter (where sku is null) as n_null
+    from order_line_items
+    union all select 'order_line_items', 'order_date', count(*) filter (where order_date is null) from order_line_items
+    union all select 'daily', 'sku', count(*) filter (where sku is null) from daily
+    union all select 'daily', 'sales_date', count(*) filter (where sales_date is null) from daily
+    union all select 'weekly', 'sku', count(*) filter (where sku is null) from weekly
+    union all select 'weekly', 'week_start', count(*) filter (where week_start is null) from weekly
+    union all select 'labels', 'sku', count(*) filter (where sku is null) from labels
+) where n_null > 0
+"""

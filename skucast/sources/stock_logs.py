@@ -120,3 +120,19 @@ def merge_stock_logs(parsed: DataFrame) -> DataFrame:
         F.min("stock_in_days").alias("stock_in_days"),
     )
     return g.select("sku", "snapshot_date", "product_title", "sku_status", "inventory_qty", "stock_in_days")
+
+
+def read_stock_log_files(spark, paths) -> DataFrame:
+    """Landed CSV log files as (file_name, line_no, line) rows.
+
+    Each spreadsheet export is read whole (``wholetext``) so line numbers are
+    exact; one file is one small spreadsheet, and Spark spreads the files over
+    tasks.
+    """
+    files = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value")
+    )
+    lines = files.select(
+        "file_name", F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("_i", "line")
+    )
+    return lines.select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "line")

@@ -41,3 +41,30 @@ def test_odd_tables_daily_facts(spark, data_root):
     odd = f"{data_root}/odd"
     only_spark, only_sql = diff(facts_jobs.weekly_facts(spark, odd), facts_sql.WEEKLY_FACTS_SQL, odd)
     assert only_spark == [] and only_sql == []
+
+
+STOCK = ["flatten_product_variants", "inventory_snapshot", "trailing_sales_rate", "stock_cover"]
+
+
+@pytest.mark.parametrize("name", STOCK)
+def test_stock_job_matches_sql(spark, small_dir, name):
+    from skucast.plans import stock as stock_jobs
+    from skucast.plans import stock_sql
+
+    only_spark, only_sql = diff(getattr(stock_jobs, name)(spark, small_dir),
+                                getattr(stock_sql, name.upper() + "_SQL"), small_dir)
+    assert only_spark == [] and only_sql == []
+
+
+@pytest.mark.parametrize("module,sql_module,name", [
+    ("facts", "facts_sql", "check_not_null_keys"),
+    ("forecasts", "forecasts_sql", "check_monday_weeks"),
+    ("forecasts", "forecasts_sql", "check_accepted_values"),
+])
+def test_check_matches_sql(spark, small_dir, module, sql_module, name):
+    import importlib
+
+    job = getattr(importlib.import_module(f"skucast.plans.{module}"), name)
+    sql = getattr(importlib.import_module(f"skucast.plans.{sql_module}"), name.upper() + "_SQL")
+    only_spark, only_sql = diff(job(spark, small_dir), sql, small_dir)
+    assert only_spark == [] and only_sql == []

@@ -74,3 +74,30 @@ def test_merge_takes_worst_reading(spark):
     r = merged[0]
     assert (r.sku, r.snapshot_date, r.inventory_qty, r.stock_in_days, r.product_title) == (
         "A", dt.date(2025, 6, 27), 2, 9.0, "Kit")
+
+
+def test_csv_files_round_trip(spark, data_root, tmp_path):
+    from skucast.sources.stock_logs import read_stock_log_files
+
+    d = f"{data_root}/sf0.001"
+    raw = read_source(spark, d, "stock_log_lines")
+    by_file = {}
+    for r in raw.collect():
+        by_file.setdefault(r.file_name, {})[r.line_no] = r.line
+    for name, lines in by_file.items():
+        (tmp_path / name).write_text("\n".join(lines[i] for i in sorted(lines)) + "\n")
+    back = read_stock_log_files(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in raw.collect())
+
+
+def test_json_pages_round_trip(spark, data_root, tmp_path):
+    from skucast.operators.inventory import flatten_variants, read_page_files
+
+    d = f"{data_root}/sf0.001"
+    pages = read_source(spark, d, "product_pages")
+    levels = read_source(spark, d, "level_pages")
+    pages.write.json(str(tmp_path / "products"))
+    levels.write.json(str(tmp_path / "levels"))
+    p2, l2 = read_page_files(spark, str(tmp_path / "products"), str(tmp_path / "levels"))
+    assert sorted(map(tuple, flatten_variants(p2).collect())) == sorted(map(tuple, flatten_variants(pages).collect()))
+    assert l2.count() == levels.count()
