@@ -271,3 +271,79 @@ union all
 select 'stock_metrics', 'sku_status', sku_status, count(*) from stock_metrics
 where sku_status is not null and sku_status not in ('active', 'draft', 'archived') group by 3
 """
+
+
+# Holdout sweep: the same chain with holdouts 8..15, every step keyed by the holdout.
+_SWEEP_VALUES = ", ".join(f"({h})" for h in range(8, 16))
+SWEEP_CTES = FORECAST_CTES.replace("(values (0), (10)) h(h)", f"(values {_SWEEP_VALUES}) h(h)") + """
+, sweep_scored as (
+    select l.h, l.model_name, l.sku, w.week_start, w.net_qty_unconstrained as actual, l.forecast_value as predicted,
+        l.lower_bound, l.upper_bound,
+        date_diff('day', l.train_end_week, w.week_start) <= 70 as in_order_window,
+        l.forecast_value - w.net_qty_unconstrained as err,
+        abs(l.forecast_value - w.net_qty_unconstrained) as abs_err,
+        l.lower_bound <= w.net_qty_unconstrained and w.net_qty_unconstrained <= l.upper_bound as in_interval,
+        case when l.forecast_value <> 0 then (l.upper_bound - l.lower_bound) / l.forecast_value end
+            as rel_interval_width,
+        case when w.net_qty_unconstrained > 0
+             then abs(l.forecast_value - w.net_qty_unconstrained) / w.net_qty_unconstrained > 0.5
+             else l.forecast_value >= 5 end as is_extreme_week
+    from latest l join weekly w on l.sku = w.sku and l.forecast_week_start = w.week_start
+    where w.low_stock_days <= 3
+)
+, sweep_eval as (
+    select h as holdout_weeks, date '2025-12-18' as sweep_run_date, model_name, sku, count(*) as n_weeks_scored,
+        count(*) filter (where is_extreme_week) as n_extreme_weeks,
+        (count(*) filter (where is_extreme_week)) / count(*) as extreme_week_rate,
+        coalesce(sum(actual) filter (where in_order_window), 0) as total_actual,
+        coalesce(sum(predicted) filter (where in_order_window), 0) as total_forecast,
+        case when coalesce(sum(actual) filter (where in_order_window), 0) <> 0 then
+            abs(coalesce(sum(predicted) filter (where in_order_window), 0)
+                - coalesce(sum(actual) filter (where in_order_window), 0))
+            / coalesce(sum(actual) filter (where in_order_window), 0) end as total_abs_pct_err,
+        (count(*) filter (where in_interval)) / count(*) as coverage_rate,
+        list_sort(list(rel_interval_width) filter (where rel_interval_width is not null))[
+            cast(ceil(count(rel_interval_width) / 2) as bigint)] as median_rel_interval_width,
+        case when sum(actual) <> 0 then sum(abs_err) / sum(actual) end as wape,
+        avg(abs_err) as mae, sqrt(avg(err * err)) as rmse,
+        avg(abs_err / actual) filter (where actual > 0) as mape
+    from sweep_scored group by h, model_name, sku
+)
+, sweep_leaders as (
+    select * from (
+        select *, row_number() over (partition by holdout_weeks, sku order by n_extreme_weeks asc nulls first,
+            total_abs_pct_err asc nulls first, wape asc nulls first, model_name) as rn
+        from sweep_eval where n_weeks_scored >= 6 and total_actual > 0) where rn = 1
+)
+, sweep_winners as (
+    select l.holdout_weeks, l.sku,
+        case when l.model_name = 'naive_4wk_avg' or n.n_extreme_weeks is null then 'naive_4wk_avg'
+             when l.n_extreme_weeks < n.n_extreme_weeks
+               or (l.n_extreme_weeks = n.n_extreme_weeks and l.total_abs_pct_err < n.total_abs_pct_err)
+             then l.model_name else 'naive_4wk_avg' end as selected_model,
+        l.total_actual, l.n_extreme_weeks as winner_extreme_weeks, l.n_weeks_scored
+    from sweep_leaders l
+    left join (select * from sweep_eval where model_name = 'naive_4wk_avg') n
+      on l.sku = n.sku and l.holdout_weeks = n.holdout_weeks
+)
+"""
+SWEEP_EVALUATION_SQL = SWEEP_CTES + "select * from sweep_eval"
+SWEEP_MODEL_SHARES_SQL = SWEEP_CTES + f"""
+select w.holdout_weeks, w.selected_model, count(*) as n_skus,
+    {_round('100.0 * sum(w.total_actual) / max(t.total)', 1)} as pct_volume
+from sweep_winners w join (select holdout_weeks, sum(total_actual) as total from sweep_winners group by 1) t
+  on w.holdout_weeks = t.holdout_weeks
+group by 1, 2
+"""
+FORECASTABILITY_REPORT_SQL = SWEEP_CTES + """
+, rated as (select holdout_weeks, sku, winner_extreme_weeks / n_weeks_scored as rate,
+                   winner_extreme_weeks / n_weeks_scored >= 0.5 as hard from sweep_winners)
+, always as (
+    select count(*) as n_always_hard from (
+        select sku from rated group by sku
+        having count(distinct holdout_weeks) = (select count(distinct holdout_weeks) from rated) and bool_and(hard))
+)
+select r.holdout_weeks, count(*) as n_skus, avg(r.rate) as mean_winner_extreme_rate,
+    (count(*) filter (where r.hard)) / count(*) as hard_sku_share, max(a.n_always_hard) as n_always_hard
+from rated r, always a group by r.holdout_weeks
+"""

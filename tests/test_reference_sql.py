@@ -19,7 +19,8 @@ FORECASTS = [
     "training_rows", "naive_forecast", "union_forecasts", "capped_forecasts", "latest_forecast_vintage",
     "score_forecast_weeks", "model_evaluation", "select_model_winner", "volume_quartiles", "chosen_model",
     "window_totals", "bootstrap_totals", "sku_context", "model_divergence", "base_demand",
-    "merge_variant_demand", "forecast_display", "naive_production_demand",
+    "merge_variant_demand", "forecast_display", "naive_production_demand", "sweep_evaluation",
+    "sweep_model_shares", "forecastability_report",
 ]
 
 
