@@ -230,3 +230,33 @@ select * from (
     union all select 'labels', 'sku', count(*) filter (where sku is null) from labels
 ) where n_null > 0
 """
+FACTS_QUALITY_REPORT_SQL = FACTS_CTES + """
+, checks as (
+    select 'unique' as check_name, 'daily' as table_name, 'sku,sales_date' as column_name,
+        (select count(*) from (select 1 from daily group by sku, sales_date having count(*) > 1)) as n_violations
+    union all select 'unique', 'weekly', 'sku,week_start',
+        (select count(*) from (select 1 from weekly group by sku, week_start having count(*) > 1))
+    union all select 'unique', 'stockouts', 'sku,inventory_date',
+        (select count(*) from (select 1 from stockouts group by sku, inventory_date having count(*) > 1))
+    union all select 'unique', 'labels', 'sku', (select count(*) from (select 1 from labels group by sku having count(*) > 1))
+    union all select 'not_null', 'daily', 'sku', (select count(*) from daily where sku is null)
+    union all select 'not_null', 'daily', 'sales_date', (select count(*) from daily where sales_date is null)
+    union all select 'not_null', 'weekly', 'sku', (select count(*) from weekly where sku is null)
+    union all select 'not_null', 'weekly', 'week_start', (select count(*) from weekly where week_start is null)
+    union all select 'not_null', 'labels', 'sku', (select count(*) from labels where sku is null)
+    union all select 'no_gaps', 'daily', 'sales_date', (select count(*) from (
+        select sku from daily group by sku
+        having count(*) <> date_diff('day', min(sales_date), max(sales_date)) + 1))
+    union all select 'no_gaps', 'weekly', 'week_start', (select count(*) from (
+        select sku from weekly group by sku
+        having count(*) <> floor(date_diff('day', min(week_start), max(week_start)) / 7) + 1))
+    union all select 'non_negative', 'daily', 'net_qty_unconstrained',
+        (select count(*) from daily where net_qty_unconstrained < 0)
+    union all select 'non_negative', 'weekly', 'net_qty_unconstrained',
+        (select count(*) from weekly where net_qty_unconstrained < 0)
+    union all select 'monday_start', 'weekly', 'week_start', (select count(*) from weekly where isodow(week_start) <> 1)
+)
+select check_name, table_name, column_name, cast(n_violations as bigint) as n_violations,
+    n_violations = 0 as passed
+from checks
+"""

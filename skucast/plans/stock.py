@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skucast.config import BusinessRules, ForecastSettings
 from skucast.operators import inventory as I
 from skucast.operators.orders import latest_line_versions
+from skucast.session import materialize
 from skucast.sources import stock_logs as SL
 from skucast.sources.tables import STOCK_METRICS, read_source
 from skucast.sources.writers import EmptyWriteError, is_empty, read_dated, write_dated, write_table
@@ -88,9 +89,14 @@ def run_daily_stock(
 
 def run_daily_stock_days(spark: SparkSession, data_dir: str, metrics_path: str, snapshot_path: str,
                          days: list[dt.date] | None = None) -> DataFrame:
-    """Run the daily stock job for each fetch date in order and return the metrics table."""
-    snaps = snapshots(spark, data_dir)
-    day_rates = rates(spark, data_dir)
+    """Run the daily stock job for each fetch date in order and return the metrics table.
+
+    Snapshots and trailing rates of all requested dates are computed once and
+    checkpointed, so each day's run is a filter on them rather than a new pass
+    over every order line.
+    """
+    snaps = materialize(snapshots(spark, data_dir))
+    day_rates = materialize(rates(spark, data_dir))
     if days is None:
         days = sorted(r[0] for r in read_source(spark, data_dir, "product_pages")
                       .select("fetch_date").distinct().collect())

@@ -13,7 +13,7 @@ FACTS = [
     "dedup_product_categories", "brand_category_keys", "pack_sizes", "sku_labels", "stockout_days",
     "daily_sku_sales", "daily_calendar", "flag_sales_days", "impute_censored_demand", "weekly_rollup",
     "winsor_reference", "winsorize_weeks", "weekly_facts", "cap_units_removed", "check_unique_grain",
-    "check_series_gaps", "check_non_negative_demand",
+    "check_series_gaps", "check_non_negative_demand", "facts_quality_report",
 ]
 FORECASTS = [
     "training_rows", "naive_forecast", "union_forecasts", "capped_forecasts", "latest_forecast_vintage",
