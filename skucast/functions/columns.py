@@ -81,13 +81,3 @@ def in_scope(key: Column, rules: BusinessRules) -> Column:
     if rules.scope_keys:
         return F.upper(key).isin([k.upper() for k in rules.scope_keys])
     return F.upper(category_part(key)).isin([c.upper() for c in rules.scope_categories])
-
-
-def null_safe_max(a: Column, b: Column) -> Column:
-    """Greatest of two values, null when either is null (warehouse GREATEST)."""
-    return F.when(a.isNull() | b.isNull(), F.lit(None)).otherwise(F.greatest(a, b))
-
-
-def null_safe_min(a: Column, b: Column) -> Column:
-    """Least of two values, null when either is null (warehouse LEAST)."""
-    return F.when(a.isNull() | b.isNull(), F.lit(None)).otherwise(F.least(a, b))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skucast.config import NAIVE_MODEL
-from skucast.sources.tables import FORECAST_COLUMNS
 
 # Two-sided 90% normal quantile used by the naive band.
 NAIVE_Z = 1.645
@@ -109,7 +108,3 @@ def latest_vintage(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     keys = [*by, "model_name"]
     newest = forecasts.groupBy(*keys).agg(F.max("forecast_run_date").alias("forecast_run_date"))
     return forecasts.join(F.broadcast(newest), on=[*keys, "forecast_run_date"], how="left_semi")
-
-
-def forecast_columns(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return df.select(*by, *FORECAST_COLUMNS)

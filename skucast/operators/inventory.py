@@ -1,9 +1,7 @@
-"""Stock-outs, inventory snapshots, trailing sales rates, stock cover and legacy logs."""
+"""Stock-outs, store-page flattening, inventory snapshots, trailing sales rates and stock cover."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,11 +140,6 @@ def stock_cover(snapshot: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def date_window_lines(lines: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Lines dated in ``[first, last]``; a bare-column predicate the Parquet scan can push down."""
-    return lines.filter((F.col("order_date") >= F.lit(first)) & (F.col("order_date") <= F.lit(last)))
-
-
 def read_page_files(spark, product_paths, level_paths):
     """Landed store-API JSON pages (one JSON page per line) read with their declared schemas."""
     from skucast.sources.tables import LEVEL_PAGES, PRODUCT_PAGES

@@ -1,4 +1,4 @@
-"""Hand-worked cases for the operators, on small rows built here."""
+"""Hand-worked cases for the operators, on small rows made up for these tests."""
 
 import datetime as dt
 

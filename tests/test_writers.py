@@ -1,9 +1,8 @@
-"""Table writers: dated replacement, empty-write refusal, versioned tables."""
+"""Table writers: dated replacement, empty-write refusal, versioned tables (rows made up for the tests)."""
 
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from skucast.plans import stock as stock_jobs
 from skucast.plans import tables as T
