@@ -107,4 +107,5 @@ def latest_vintage(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     keys = [*by, "model_name"]
     newest = forecasts.groupBy(*keys).agg(F.max("forecast_run_date").alias("forecast_run_date"))
-    return forecasts.join(F.broadcast(newest), on=[*keys, "forecast_run_date"], how="left_semi")
+    latest = forecasts.join(F.broadcast(newest), on=[*keys, "forecast_run_date"], how="left_semi")
+    return latest.select(*forecasts.columns)
