@@ -41,10 +41,26 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rates(spark: SparkSession, data_dir: str, rules: BusinessRules | None = None,
           settings: ForecastSettings | None = None) -> DataFrame:
+    """Trailing sales rates for every fetch date of the landed pages.
+
+    Only lines with some version dated inside a window can count, and the
+    version normalization picks for such a line is dated inside it too, so the
+    re-delivery collapse runs only on those line ids.  The date bounds are two
+    scalars (pushed down to the scan as literals); the id filter is a semi
+    join that Spark can broadcast or pre-filter with a runtime bloom filter
+    before the shuffle on ``line_item_id``.
+    """
     rules = rules or BusinessRules()
     days = (settings or ForecastSettings()).stock_rate_days
-    lines = latest_line_versions(read_source(spark, data_dir, "order_line_items"))
+    raw = read_source(spark, data_dir, "order_line_items")
     dates = read_source(spark, data_dir, "product_pages").select(F.col("fetch_date").alias("snapshot_date"))
+    lo, hi = dates.agg(F.min("snapshot_date"), F.max("snapshot_date")).collect()[0]
+    if lo is None:
+        return I.trailing_sales_rate(latest_line_versions(raw.limit(0)), dates, rules, days)
+    in_window = raw.filter(
+        (F.col("order_date") >= F.lit(lo - dt.timedelta(days=days))) & (F.col("order_date") < F.lit(hi))
+    ).select("line_item_id").distinct()
+    lines = latest_line_versions(raw.join(in_window, on="line_item_id", how="left_semi"))
     return I.trailing_sales_rate(lines, dates, rules, days)
 
 
