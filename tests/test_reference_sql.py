@@ -69,3 +69,33 @@ def test_check_matches_sql(spark, small_dir, module, sql_module, name):
     sql = getattr(importlib.import_module(f"skucast.plans.{sql_module}"), name.upper() + "_SQL")
     only_spark, only_sql = diff(job(spark, small_dir), sql, small_dir)
     assert only_spark == [] and only_sql == []
+
+
+def test_approx_reference_is_within_rank_tolerance(spark, small_dir):
+    """The sketch p75 is a reference-week value whose rank is within max(1, ceil(n/100)) of ceil(0.75 n)."""
+    import math
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    f = facts_jobs.SalesFacts(spark, small_dir)
+    approx = {r.sku: r for r in f.approx_winsor_refs.collect()}
+    weeks = f.complete_weeks.withColumn(
+        "_n", F.row_number().over(Window.partitionBy("sku").orderBy("week_start")))
+    ref = weeks.filter((F.col("_n") > 2) & (F.col("low_stock_days") <= 3)).groupBy("sku").agg(
+        F.sort_array(F.collect_list("net_qty_unconstrained")).alias("v"))
+    refs = {r.sku: r.v for r in ref.collect()}
+    assert set(approx) == {r.sku for r in f.complete_weeks.select("sku").distinct().collect()}
+    for sku, row in approx.items():
+        values = refs.get(sku, [])
+        if not values:
+            assert row.ref_p75 is None
+            continue
+        n = len(values)
+        target = math.ceil(0.75 * n)
+        tol = max(1, math.ceil(0.01 * n))
+        allowed = {values[r - 1] for r in range(max(1, target - tol), min(n, target + tol) + 1)}
+        if row.ref_p75 is None:
+            assert 0.0 in allowed
+        else:
+            assert row.ref_p75 in allowed and row.cap_qty == 3 * row.ref_p75

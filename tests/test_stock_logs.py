@@ -101,3 +101,26 @@ def test_json_pages_round_trip(spark, data_root, tmp_path):
     p2, l2 = read_page_files(spark, str(tmp_path / "products"), str(tmp_path / "levels"))
     assert sorted(map(tuple, flatten_variants(p2).collect())) == sorted(map(tuple, flatten_variants(pages).collect()))
     assert l2.count() == levels.count()
+
+
+def test_merge_matches_python(spark, data_root):
+    d = f"{data_root}/odd"
+    raw = read_source(spark, d, "stock_log_lines")
+    parsed = brute_parse([tuple(r) for r in raw.collect()])
+    rank = {"liquids": 1, "devices": 2, "house": 3}
+    groups = {}
+    for (f, n), (date, sku, title, status, qty, cover) in parsed.items():
+        if date is None or qty is None or sku is None or sku == "" or sku.lower() in ("none", "nan"):
+            continue
+        layout = "liquids" if f.startswith("liquids") else "devices" if f.startswith("devices") else "house"
+        groups.setdefault((sku, date), []).append(((rank[layout], f, n), title, status, qty, cover))
+    expected = {}
+    for key, rows in groups.items():
+        rows.sort()
+        title = next((r[1] for r in rows if r[1] is not None), None)
+        status = next((r[2] for r in rows if r[2] is not None), None)
+        covers = [r[4] for r in rows if r[4] is not None]
+        expected[key] = (title, status, int(round(min(r[3] for r in rows))), min(covers) if covers else None)
+    got = {(r.sku, r.snapshot_date): (r.product_title, r.sku_status, r.inventory_qty, r.stock_in_days)
+           for r in merge_stock_logs(parse_stock_logs(raw)).collect()}
+    assert got == expected
