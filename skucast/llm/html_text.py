@@ -110,7 +110,7 @@ class Page(HTMLParser):
         for node, tag in enumerate(self.tags):
             names = " ".join(str(self.attributes[node].get(k) or "") for k in ("class", "id", "role", "itemprop", "aria-label"))
             share = linked[node] / size[node] if size[node] else 0
-            found.append([f"<{tag}>", f"length {min(size[node], 4096).bit_length() // 2}", f"links {round(share * 3)}",
+            found.append([f"<{tag}>", f"length {min(size[node], 255).bit_length() // 2}", f"links {round(share * 3)}",
                           *{f".{w}" for w in _WORDS.findall(re.sub("([a-z])([A-Z])", r"\1 \2", names).lower())}])
         return found
 

@@ -33,6 +33,12 @@ AROUND = """
 <footer class="site-footer"><p>{s}</p><a href="/i">{w}</a></footer>
 <div class="copyright footer-links"><a href="/i">{w}</a> {s}</div>
 """.strip().split("\n")
+#: Names that such parts go by; any of them may hold plain text alone.
+NAMES = """menu nav navbar header footer sidebar widget ad ads advert advertisement banner sponsor sponsored promo notice
+alert cookie cookies consent popup comment comments replies share social related newsletter signup login search breadcrumb
+copyright""".split()
+AROUND += [f'<div {kind}="{name}">{text}</div>' for name in NAMES
+           for kind, text in (("class", "<p>{s}</p><p>{s} {s} {s}</p>"), ("id", "{s} {s}"))]
 #: Parts of an article's body.
 INSIDE = """
 <p>{s}</p>
@@ -66,7 +72,7 @@ HOLDERS = """
 """.strip().split("\n")
 
 
-def labelled_pages(count: int = 120, seed: int = 5) -> list[str]:
+def labelled_pages(count: int = 240, seed: int = 5) -> list[str]:
     """``count`` pages put together from the parts above, with invented words."""
     rng = random.Random(seed)
 

@@ -82,9 +82,10 @@ def _tokenize_and_fit(batches: Iterator[pa.RecordBatch], definition, capacity: i
 
 def _refit(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
     """One round over underfull bins: each becomes an item of a new bin."""
-    table = pa.Table.from_batches(list(batches))
-    if not len(table):
+    held = list(batches)
+    if not held:
         return
+    table = pa.Table.from_batches(held)
     where, offset, fills = best_fit(table.column("fill").to_numpy(), capacity)
     numbers = _bin_numbers(0, len(fills))
     yield pa.RecordBatch.from_arrays(
