@@ -25,10 +25,11 @@ _GRID = 10.0 ** np.linspace(-5, 2, 15)
 def _llt_filter(y: np.ndarray, q_level: np.ndarray, q_slope: np.ndarray):
     """Kalman filter of the local linear trend with unit observation variance,
     vectorized over parameter pairs.  Returns concentrated log-likelihoods and
-    the final one-step-ahead state and covariance per pair."""
+    the final one-step-ahead state and covariance per pair.  The starting
+    variance suits a series in units of its own spread."""
     n = len(y)
     k = len(q_level)
-    kappa = 1e6 * max(float(np.var(y)), 1.0)
+    kappa = 1e6
     a0 = np.full(k, y[0], dtype=float)
     a1 = np.zeros(k)
     p00 = np.full(k, kappa)
@@ -75,6 +76,8 @@ def fit_local_linear_trend(y: np.ndarray, horizon: int, confidence: float):
     if np.ptp(y) == 0:
         mean = np.full(horizon, y[-1])
         return mean, mean.copy(), mean.copy()
+    center, spread = float(y.mean()), float(y.std())
+    y = (y - center) / spread
     ql, qs = np.meshgrid(_GRID, _GRID, indexing="ij")
     ll, *_ = _llt_filter(y, ql.ravel(), qs.ravel())
     if not np.any(np.isfinite(ll)):
@@ -102,6 +105,7 @@ def fit_local_linear_trend(y: np.ndarray, horizon: int, confidence: float):
         P = T @ P @ T.T + Q
     if not (np.all(np.isfinite(mean)) and np.all(np.isfinite(sd))):
         return None
+    mean, sd = center + spread * mean, spread * sd
     return mean, mean - z * sd, mean + z * sd
 
 
@@ -142,6 +146,8 @@ def _lagmat(x: np.ndarray, lags: int, start: int) -> np.ndarray:
 def _css_residuals(x, c, phi, theta):
     n = len(x)
     p, q = len(phi), len(theta)
+    if not q:
+        return x - c - sum((phi[i] * np.r_[np.zeros(i + 1), x[:n - i - 1]] for i in range(p)), np.zeros(n))
     e = np.zeros(n)
     for t in range(n):
         pred = c
@@ -162,8 +168,8 @@ def _stable(coefs: np.ndarray) -> bool:
     return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
 
 
-def _fit_arma(x: np.ndarray, p: int, q: int, const: bool):
-    """Hannan-Rissanen estimates refined as conditional least squares residuals."""
+def _fit_arma(x: np.ndarray, p: int, q: int, const: bool, first: int):
+    """Hannan-Rissanen estimates with conditional residuals; orders are compared on those from ``first`` on."""
     n = len(x)
     m = max(p, q) + (min(10, n // 4) if q else 0)
     if n - m < p + q + 3:
@@ -198,7 +204,7 @@ def _fit_arma(x: np.ndarray, p: int, q: int, const: bool):
     if not (_stable(phi) and _stable(-theta)):
         return None
     e = _css_residuals(x, c, phi, theta)
-    resid = e[max(p, q):]
+    resid = e[first:]
     if len(resid) < 2:
         return None
     sigma2 = float(resid @ resid) / len(resid)
@@ -209,11 +215,12 @@ def _fit_arma(x: np.ndarray, p: int, q: int, const: bool):
     return aic, c, phi, theta, e, sigma2
 
 
-def fit_auto_arima(y: np.ndarray, horizon: int, confidence: float, max_order: int = 3):
+def fit_auto_arima(y: np.ndarray, horizon: int, confidence: float, max_order: int = 3,
+                   min_weeks: int = 8):
     """Automatic-order ARIMA forecast: d by KPSS, p + q <= ``max_order`` by AIC.
 
-    Falls back to the mean model when no ARMA fit is usable (short or
-    degenerate series).  Returns (mean, lower, upper).
+    Falls back to the mean model when no ARMA fit is usable: for series of
+    fewer than ``min_weeks`` points or without variation.  Returns (mean, lower, upper).
     """
     y = np.asarray(y, dtype=float)
     z = z_value(confidence)
@@ -227,7 +234,7 @@ def fit_auto_arima(y: np.ndarray, horizon: int, confidence: float, max_order: in
         mean = np.full(horizon, m)
         return mean, mean - z * s, mean + z * s
 
-    if n < 8 or np.ptp(y) == 0:
+    if n < min_weeks or np.ptp(y) == 0:
         return mean_model()
     d = choose_differencing(y)
     x = np.diff(y, d) if d else y
@@ -235,7 +242,7 @@ def fit_auto_arima(y: np.ndarray, horizon: int, confidence: float, max_order: in
     for p in range(max_order + 1):
         for q in range(max_order + 1 - p):
             for const in ((True, False) if d < 2 else (False,)):
-                fit = _fit_arma(x, p, q, const)
+                fit = _fit_arma(x, p, q, const, max_order)
                 if fit is not None and (best is None or fit[0] < best[0]):
                     best = fit
     if best is None:
@@ -283,7 +290,7 @@ class ExpSmoothingPredictor:
     It has no per-series fit: every history is smoothed with the same
     ``alpha`` and the band comes from the one-step errors of that smoothing.
     Any object with the same ``predict(histories, horizon, confidence)``
-    method can replace it, for example a wrapper around an ONNX model.
+    method can replace it.
     """
 
     def __init__(self, alpha: float = 0.3):
@@ -305,31 +312,3 @@ class ExpSmoothingPredictor:
             mean = np.full(horizon, level)
             out.append((mean, mean - z * sd, mean + z * sd))
         return out
-
-
-class OnnxPredictor:
-    """Batch predictor backed by an ONNX model taking a float32 history matrix
-    (left-padded with zeros) and returning a [batch, horizon] mean matrix.  The
-    band uses the model's in-sample scale when no quantile output exists."""
-
-    def __init__(self, path: str, input_length: int = 64):
-        import onnxruntime as ort
-
-        self.session = ort.InferenceSession(path)
-        self.input_length = input_length
-
-    def predict(self, histories: list[np.ndarray], horizon: int, confidence: float):
-        z = z_value(confidence)
-        L = self.input_length
-        batch = np.zeros((len(histories), L), dtype=np.float32)
-        for i, y in enumerate(histories):
-            tail = np.asarray(y, dtype=np.float32)[-L:]
-            batch[i, L - len(tail):] = tail
-        name = self.session.get_inputs()[0].name
-        means = self.session.run(None, {name: batch})[0][:, :horizon]
-        out = []
-        for i, y in enumerate(histories):
-            s = float(np.std(np.asarray(y, dtype=float))) if len(y) > 1 else 0.0
-            m = means[i].astype(float)
-            out.append((m, m - z * s, m + z * s))
-        return out

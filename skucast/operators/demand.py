@@ -130,20 +130,16 @@ def model_divergence(latest: DataFrame, horizon_weeks: int = 10, low: float = 0.
         F.avg("_t").alias("_mean"),
     )
     ratio = F.when(F.col("_mean") != 0, (F.col("_max") - F.col("_min")) / F.col("_mean"))
-    per = per.withColumn("_ratio", ratio)
-    r = F.col("_ratio")
-    bucket = (
-        F.when(r.isNull() | (F.col("n_models_comparable") < 2), F.lit("n/a (single model)"))
-        .when(F.abs(r) <= low, F.lit("1 - models agree"))
-        .when(F.abs(r) <= high, F.lit("2 - medium"))
-        .otherwise(F.lit("3 - models disagree"))
-    )
+    per = per.withColumn("_ratio", F.when(F.col("n_models_comparable") > 1, ratio)).withColumn("_shown", ratio)
+    limits_passed = sum(((F.col("_ratio") > limit).cast("int") for limit in (low, high)), F.lit(0))
+    names = F.array(*[F.lit(n) for n in ("1 - models agree", "2 - medium", "3 - models disagree")])
+    bucket = F.when(F.col("_ratio").isNull(), F.lit("n/a (single model)")).otherwise(F.element_at(names, limits_passed + 1))
     return per.select(
         "sku",
         "n_models_comparable",
         round_half_up(F.col("_min"), 1).alias("min_model_total"),
         round_half_up(F.col("_max"), 1).alias("max_model_total"),
-        round_half_up(r, 2).alias("model_divergence_ratio"),
+        round_half_up(F.col("_shown"), 2).alias("model_divergence_ratio"),
         bucket.alias("model_divergence"),
     )
 

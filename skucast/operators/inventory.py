@@ -108,17 +108,14 @@ def trailing_sales_rate(
     """Units per day sold per raw SKU over the ``days`` days before each snapshot date.
 
     ``lines`` are deduplicated order lines with SKUs as typed.  Lines are first
-    summed per SKU and day, then each day total is matched to the snapshot
-    dates whose window contains it.  The date list holds one row per snapshot
-    day, so broadcasting it for the range join is bounded by the calendar.
+    summed per SKU and day, and each day total is then repeated for the
+    ``days`` dates that it counts for and matched to the snapshot dates.
     """
     kept = lines.filter(global_exclusions(rules) & demand_exclusions(rules, keep_nulls=True))
     per_day = kept.groupBy("sku", "order_date").agg(F.sum("net_qty").alias("_units"))
     d = dates.select(F.col("snapshot_date")).distinct()
-    joined = per_day.join(
-        F.broadcast(d),
-        (per_day.order_date >= F.date_sub(d.snapshot_date, days)) & (per_day.order_date < d.snapshot_date),
-    )
+    counted = F.sequence(F.date_add("order_date", 1), F.date_add("order_date", days))
+    joined = per_day.withColumn("snapshot_date", F.explode(counted)).join(d, on="snapshot_date")
     return joined.groupBy("snapshot_date", "sku").agg(
         (F.sum("_units") / F.lit(float(days))).alias("avg_daily_sales_14d")
     )

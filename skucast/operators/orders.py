@@ -110,11 +110,12 @@ def exclude_non_demand(lines: DataFrame, rules: BusinessRules, keep_nulls: bool
 
 
 def scope_filter(lines: DataFrame, labels: DataFrame, rules: BusinessRules) -> DataFrame:
-    """Keep lines whose SKU label falls in the forecasting scope.
+    """Keep rows whose SKU label falls in the forecasting scope: order lines, or sums of them.
 
     A left-semi join against the in-scope label keys: the label side is one
     row per SKU, so Spark broadcasts it when its measured size allows and
-    otherwise shuffles both sides on ``sku`` (AQE splits a hot SKU).
+    otherwise shuffles both sides on ``sku``.  Sum lines by SKU and day first
+    where a SKU can hold a large share of them.
     """
     scoped = labels.filter(in_scope(F.col("brand_category_key"), rules)).select("sku")
-    return lines.join(scoped, on="sku", how="left_semi").select(*ORDER_LINE_COLUMNS)
+    return lines.join(scoped, on="sku", how="left_semi").select(*lines.columns)

@@ -84,7 +84,7 @@ class SalesFacts:
     # -- daily -------------------------------------------------------------
     @cached_property
     def daily_sales(self) -> DataFrame:
-        return S.daily_sales(self.scoped_lines)
+        return O.scope_filter(S.daily_sales(self.demand_lines), self.labels, self.rules)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -147,8 +147,9 @@ class SalesFacts:
     def daily_table(self) -> DataFrame:
         s = self.settings
         demand = O.exclude_non_demand(self._shared_clean_lines, self.rules)
-        scoped = O.scope_filter(demand, self.labels_table, self.rules)
-        flagged = S.flagged_calendar(S.daily_sales(scoped), self.stockouts, s.launch_weeks)
+        # Sums first: the scope join then meets one row for each SKU and day.
+        scoped = O.scope_filter(S.daily_sales(demand), self.labels_table, self.rules)
+        flagged = S.flagged_calendar(scoped, self.stockouts, s.launch_weeks)
         daily = materialize(S.impute_censored(flagged))
         self._shared_clean_lines.unpersist()
         return daily
@@ -253,6 +254,9 @@ def run_facts_build(facts: SalesFacts, out_dir: str) -> FactsBuild:
     write_table(weekly, f"{out.out_dir}/weekly_facts", ["sku", "week_start"])
     report = quality_report(out.daily, out.weekly, out.table("stockouts"), out.labels)
     write_table(report.coalesce(1), f"{out.out_dir}/data_tests")
+    failed = len(out.blocking_failures())
+    status = spark.createDataFrame([("failed" if failed else "passed", failed)], "status string, n_failed_tests int")
+    write_table(status, f"{out.out_dir}/run_status")
     return out
 
 
@@ -263,6 +267,13 @@ def _weekly_from_daily(daily: DataFrame, s: ForecastSettings) -> DataFrame:
     return S.flag_eligibility(S.winsorize(weeks, refs), s.min_history_weeks, s.activity_window_weeks)
 
 
+def _stored(df: DataFrame, name: str, sort_by: list[str]) -> DataFrame:
+    """Write a table of this run and return it as written."""
+    path = f"{new_run_dir(df.sparkSession, 'facts')}/{name}"
+    write_table(df, path, sort_by)
+    return df.sparkSession.read.parquet(path)
+
+
 # -- jobs of (spark, data_dir) -------------------------------------------------
 
 def normalize_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,7 +338,7 @@ def flag_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_censored_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily facts with demand reconstructed on post-launch stock-out days."""
-    return SalesFacts(spark, data_dir).daily
+    return _stored(SalesFacts(spark, data_dir).daily, "daily_facts", ["sku", "sales_date"])
 
 
 def weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,7 +363,9 @@ def winsorize_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winsorized weeks with history and activity eligibility flags."""
-    return SalesFacts(spark, data_dir).weekly
+    f = SalesFacts(spark, data_dir)
+    daily = _stored(f.daily, "daily_facts", ["sku", "sales_date"])
+    return _stored(_weekly_from_daily(daily, f.settings), "weekly_facts", ["sku", "week_start"])
 
 
 def cap_units_removed(spark: SparkSession, data_dir: str) -> DataFrame:

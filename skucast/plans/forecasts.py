@@ -16,13 +16,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skucast.config import ForecastSettings
+from skucast.config import BusinessRules, ForecastSettings
 from skucast.operators import demand as D
 from skucast.operators import evaluation as E
 from skucast.operators import forecasts as FC
 from skucast.operators import quality as Q
 from skucast.plans.facts import SalesFacts
-from skucast.session import materialize
+from skucast.plans.tables import read_vintages, write_vintage
+from skucast.session import materialize, new_run_dir
+from skucast.sources.writers import VersionedTable
 
 SWEEP_HOLDOUTS = tuple(range(8, 16))
 
@@ -66,19 +68,21 @@ class EvaluationRun:
 
     @cached_property
     def winners(self) -> DataFrame:
-        return E.select_winner(self.evaluation, self.labels, self.s.min_scored_weeks)
+        # Scores are read for the ranking, the quartiles and the naive rows.
+        return E.select_winner(materialize(self.evaluation), self.labels, self.s.min_scored_weeks)
 
 
 class ProductionRun:
     """Totals, base demand and chart table over the production latest forecasts."""
 
     def __init__(self, weekly: DataFrame, daily: DataFrame, labels: DataFrame, forecasts: DataFrame,
-                 winners: DataFrame, settings: ForecastSettings):
+                 winners: DataFrame, settings: ForecastSettings, rules: BusinessRules | None = None):
         self.weekly = weekly
         self.daily = daily
         self.labels = labels
         self.forecasts = forecasts
         self.stored_winners = winners
+        self.rules = rules or BusinessRules()
         self.s = settings
 
     @cached_property
@@ -114,7 +118,7 @@ class ProductionRun:
 
     @cached_property
     def demand(self) -> DataFrame:
-        return D.merge_variants(self.base_demand)
+        return D.merge_variants(self.base_demand, self.rules.variant_suffix)
 
     @cached_property
     def display(self) -> DataFrame:
@@ -146,7 +150,7 @@ class StoredForecastRuns:
         f = self.facts
         union = FC.union_forecasts(self.naive(0), self.landed)
         winners = materialize(self.evaluation.winners)
-        return ProductionRun(f.weekly_table, f.daily_table, f.labels_table, union, winners, self.s)
+        return ProductionRun(f.weekly_table, f.daily_table, f.labels_table, union, winners, self.s, f.rules)
 
 
 def _runs(spark: SparkSession, data_dir: str) -> StoredForecastRuns:
@@ -170,7 +174,8 @@ def sweep_forecasts(weekly: DataFrame, landed: DataFrame | None, s: ForecastSett
                               by=["holdout_weeks"])
     if landed is None:
         return naive
-    return naive.unionByName(landed.crossJoin(F.broadcast(hs)).select(*naive.columns))
+    # Only the newest landed vintage of a model can count at any holdout.
+    return naive.unionByName(FC.latest_vintage(landed).crossJoin(F.broadcast(hs)).select(*naive.columns))
 
 
 def sweep_evaluation_of(weekly: DataFrame, forecasts: DataFrame, s: ForecastSettings) -> DataFrame:
@@ -210,6 +215,13 @@ class StoredSweep:
                         *[c for c in w.columns if c != "holdout_weeks"])
 
 
+def _replaced(df: DataFrame, name: str) -> DataFrame:
+    """Make ``df`` the newest version of a stored table and return it as stored."""
+    table = VersionedTable(df.sparkSession, f"{new_run_dir(df.sparkSession, 'forecasts')}/{name}", df.schema)
+    table.write(df, ["sku"])
+    return table.read()
+
+
 # -- jobs of (spark, data_dir) ----------------------------------------------------
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +232,9 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive baseline vintage at the evaluation holdout."""
-    return _runs(spark, data_dir).naive(ForecastSettings().holdout_weeks)
+    path = f"{new_run_dir(spark, 'vintages')}/forecast_vintages"
+    write_vintage(_runs(spark, data_dir).naive(ForecastSettings().holdout_weeks), path)
+    return read_vintages(spark, path)
 
 
 def union_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +264,7 @@ def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_model_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's selected model against the naive baseline."""
-    return _runs(spark, data_dir).evaluation.winners
+    return _replaced(_runs(spark, data_dir).evaluation.winners, "winners")
 
 
 def volume_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +304,7 @@ def base_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_variant_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final base-demand table with listed variants merged."""
-    return _runs(spark, data_dir).production.demand
+    return _replaced(_runs(spark, data_dir).production.demand, "demand")
 
 
 def forecast_display(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,7 +350,7 @@ def check_monday_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sweep_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluation rows for holdouts 8 to 15 (naive refits plus landed vintages)."""
-    return StoredSweep(SalesFacts(spark, data_dir)).evaluation
+    return _replaced(StoredSweep(SalesFacts(spark, data_dir)).evaluation, "sweep_evaluation")
 
 
 def sweep_model_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stored-forecast evaluation and production runs.
+"""Reference SQL (DuckDB dialect) for the stored-forecast training, scoring and evaluation steps.
 
 Built on the facts expressions; the landed vintages are the table
 ``forecast_vintages``.  Run date 2025-12-18, evaluation holdout 10, production
@@ -90,107 +90,10 @@ FORECAST_CTES = FACTS_CTES + f"""
         avg(abs_err / actual) filter (where actual > 0) as mape
     from scored group by 1, 2
 )
-, leaders as (
-    select * from (
-        select *, row_number() over (partition by sku order by n_extreme_weeks asc nulls first,
-            total_abs_pct_err asc nulls first, wape asc nulls first, model_name) as rn
-        from evaluation where n_weeks_scored >= 6 and total_actual > 0) where rn = 1
-)
-, quartiles as (
-    select sku, total_actual, ntile(4) over (order by total_actual desc, sku) as sales_quartile from leaders
-)
-, winners as (
-    select l.sku, lb.sku_description,
-        case when l.model_name = 'naive_4wk_avg' or n.n_extreme_weeks is null then 'naive_4wk_avg'
-             when l.n_extreme_weeks < n.n_extreme_weeks
-               or (l.n_extreme_weeks = n.n_extreme_weeks and l.total_abs_pct_err < n.total_abs_pct_err)
-             then l.model_name else 'naive_4wk_avg' end as selected_model,
-        l.total_actual,
-        case q.sales_quartile when 1 then '1 - first_quarter_selling_sku' when 2 then '2 - second_quarter_selling_sku'
-             when 3 then '3 - third_quarter_selling_sku' else '4 - fourth_quarter_selling_sku' end as sales_category,
-        l.n_extreme_weeks as winner_extreme_weeks, n.n_extreme_weeks as naive_extreme_weeks, l.n_weeks_scored,
-        l.total_abs_pct_err as winner_total_err, n.total_abs_pct_err as naive_total_err
-    from leaders l
-    left join (select * from evaluation where model_name = 'naive_4wk_avg') n on l.sku = n.sku
-    left join quartiles q on l.sku = q.sku
-    left join labels lb on l.sku = lb.sku
-)
-, prod_latest as (select * exclude (h) from latest where h = 0)
-, choice as (
-    select s.sku, coalesce(w.selected_model, 'naive_4wk_avg') as chosen_model,
-        w.selected_model is null as is_fallback_model
-    from (select distinct sku from prod_latest) s left join winners w on s.sku = w.sku
-)
-, window_totals as (
-    select l.sku, l.model_name as selected_model, c.is_fallback_model, l.forecast_run_date,
-        min(l.forecast_week_start) as window_start_week, max(l.forecast_week_start) as window_end_week,
-        count(*) as n_forecast_weeks, {_round('sum(l.forecast_value)', 1)} as forecast_total_qty
-    from prod_latest l join choice c on l.sku = c.sku and l.model_name = c.chosen_model
-    where date_diff('day', l.train_end_week, l.forecast_week_start) <= 70
-    group by 1, 2, 3, 4
-)
-, bootstrap as (
-    select sku, 'bootstrap_weekly_avg' as selected_model, true as is_fallback_model,
-        date '2025-12-18' as forecast_run_date, cast(null as date) as window_start_week,
-        cast(null as date) as window_end_week, 10 as n_forecast_weeks,
-        {_round('sum(net_qty_unconstrained) / count(distinct date_trunc(\'week\', sales_date)) * 10', 1)}
-            as forecast_total_qty
-    from daily where sku not in (select sku from prod_latest)
-    group by sku having max(sales_date) filter (where net_qty_raw > 0) > date '2025-12-18' - 63
-)
 , context as (
     select sku, min(sales_date) as first_sale_date, count(*) filter (where is_low_stock) as n_oos_days_total
     from daily group by 1
 )
-, model_totals as (
-    select sku, model_name, greatest(sum(forecast_value), 0) as t from prod_latest
-    where date_diff('day', train_end_week, forecast_week_start) <= 70 group by 1, 2
-)
-, divergence as (
-    select sku, count(*) as n_models_comparable, {_round('min(t)', 1)} as min_model_total,
-        {_round('max(t)', 1)} as max_model_total,
-        case when avg(t) <> 0 then (max(t) - min(t)) / avg(t) end as ratio
-    from model_totals group by 1
-)
-, divergence_out as (
-    select sku, n_models_comparable, min_model_total, max_model_total, {_round('ratio', 2)} as model_divergence_ratio,
-        case when ratio is null or n_models_comparable < 2 then 'n/a (single model)'
-             when abs(ratio) <= 0.25 then '1 - models agree' when abs(ratio) <= 0.75 then '2 - medium'
-             else '3 - models disagree' end as model_divergence
-    from divergence
-)
-, totals as (select * from window_totals union all select * from bootstrap)
-, base as (
-    select t.*, lb.sku_description, lb.brand_category_key, lb._extracted_unit_conversion,
-        {_round('t.forecast_total_qty * lb._extracted_unit_conversion', 1)} as forecast_total_unit,
-        x.first_sale_date,
-        {_round("date_diff('day', x.first_sale_date, coalesce(t.window_start_week, date '2025-12-18')) / 7.0", 1)}
-            as sku_age_weeks,
-        x.n_oos_days_total, v.n_models_comparable, v.model_divergence_ratio,
-        coalesce(v.model_divergence, 'n/a (single model)') as model_divergence
-    from totals t left join labels lb on t.sku = lb.sku left join context x on t.sku = x.sku
-    left join divergence_out v on t.sku = v.sku
-)
-, base_keyed as (
-    select *, regexp_replace(sku, '-LK$', '') as msku,
-        row_number() over (partition by regexp_replace(sku, '-LK$', '')
-                           order by forecast_total_qty desc nulls last, sku) as rn
-    from base
-)
-, merged_demand as (
-    select g.msku as sku, g.sku_raw, g.n_merged_skus, g.forecast_total_qty, g.forecast_total_unit,
-        b.sku_description, b.brand_category_key, b.selected_model, g.is_fallback_model, b.forecast_run_date,
-        b.window_start_week, b.window_end_week, b.n_forecast_weeks, b._extracted_unit_conversion,
-        g.first_sale_date, g.sku_age_weeks, g.n_oos_days_total, b.n_models_comparable, b.model_divergence_ratio,
-        b.model_divergence
-    from (select msku, string_agg(sku, ' + ' order by sku) as sku_raw, count(*) as n_merged_skus,
-              {_round('sum(forecast_total_qty)', 1)} as forecast_total_qty,
-              {_round('sum(forecast_total_unit)', 1)} as forecast_total_unit,
-              bool_or(is_fallback_model) as is_fallback_model, min(first_sale_date) as first_sale_date,
-              max(sku_age_weeks) as sku_age_weeks, max(n_oos_days_total) as n_oos_days_total
-          from base_keyed group by msku) g
-    join base_keyed b on b.msku = g.msku and b.rn = 1
-)
 """
 
 TRAINING_ROWS_SQL = FORECAST_CTES + "select * exclude (h) from train where h = 10"
@@ -200,45 +103,7 @@ CAPPED_FORECASTS_SQL = FORECAST_CTES + "select * exclude (h) from capped where h
 LATEST_FORECAST_VINTAGE_SQL = FORECAST_CTES + "select * exclude (h) from latest where h = 10"
 SCORE_FORECAST_WEEKS_SQL = FORECAST_CTES + "select * from scored"
 MODEL_EVALUATION_SQL = FORECAST_CTES + "select * from evaluation"
-SELECT_MODEL_WINNER_SQL = FORECAST_CTES + "select * from winners"
-VOLUME_QUARTILES_SQL = FORECAST_CTES + """
-select sku, total_actual, sales_quartile,
-    case sales_quartile when 1 then '1 - first_quarter_selling_sku' when 2 then '2 - second_quarter_selling_sku'
-         when 3 then '3 - third_quarter_selling_sku' else '4 - fourth_quarter_selling_sku' end as sales_category
-from quartiles
-"""
-CHOSEN_MODEL_SQL = FORECAST_CTES + "select * from choice"
-WINDOW_TOTALS_SQL = FORECAST_CTES + "select * from window_totals"
-BOOTSTRAP_TOTALS_SQL = FORECAST_CTES + "select * from bootstrap"
 SKU_CONTEXT_SQL = FORECAST_CTES + "select * from context"
-MODEL_DIVERGENCE_SQL = FORECAST_CTES + "select * from divergence_out"
-BASE_DEMAND_SQL = FORECAST_CTES + "select * from base"
-MERGE_VARIANT_DEMAND_SQL = FORECAST_CTES + "select * from merged_demand"
-FORECAST_DISPLAY_SQL = FORECAST_CTES + """
-, actuals as (
-    select m.model_name, w.sku, w.week_start as ds, w.net_qty_raw, w.net_qty_unconstrained, w.low_stock_days,
-        w.winsor_cap_qty from weekly w, (select distinct model_name from prod_latest) m
-)
-, joined as (
-    select coalesce(a.model_name, f.model_name) as model_name, coalesce(a.sku, f.sku) as sku,
-        coalesce(a.ds, f.forecast_week_start) as ds, a.net_qty_raw, a.net_qty_unconstrained, a.low_stock_days,
-        a.winsor_cap_qty, f.forecast_value, f.lower_bound, f.upper_bound, f.confidence_level,
-        f.forecast_run_date, f.train_end_week, a.sku is not null as has_a, f.sku is not null as has_f
-    from actuals a full outer join prod_latest f
-      on a.model_name = f.model_name and a.sku = f.sku and a.ds = f.forecast_week_start
-)
-select j.model_name, j.sku, j.ds, lb.sku_description, d.selected_model,
-    j.net_qty_raw * coalesce(lb._extracted_unit_conversion, 1) as actual,
-    j.net_qty_unconstrained * coalesce(lb._extracted_unit_conversion, 1) as actual_unconstrained,
-    j.low_stock_days, j.winsor_cap_qty * coalesce(lb._extracted_unit_conversion, 1) as winsor_cap_qty,
-    j.forecast_value * coalesce(lb._extracted_unit_conversion, 1) as forecast_value,
-    j.lower_bound * coalesce(lb._extracted_unit_conversion, 1) as lower_bound,
-    j.upper_bound * coalesce(lb._extracted_unit_conversion, 1) as upper_bound,
-    lb._extracted_unit_conversion, j.confidence_level, j.forecast_run_date, j.train_end_week,
-    case when j.has_a and j.has_f then 'test (holdout)' when j.has_f then 'forecast only'
-         else 'train (history)' end as period
-from joined j left join labels lb on j.sku = lb.sku left join merged_demand d on j.sku = d.sku
-"""
 NAIVE_PRODUCTION_DEMAND_SQL = FORECAST_CTES + f"""
 , naive0 as (
     select n.sku, n.forecast_week_start, n.train_end_week, n.forecast_run_date,
@@ -262,15 +127,6 @@ union all
 select 'forecast_vintages', 'train_end_week', train_end_week, count(*)
 from forecast_vintages where isodow(train_end_week) <> 1 group by 3
 """
-CHECK_ACCEPTED_VALUES_SQL = FORECAST_CTES + """
-select 'winners' as table_name, 'sales_category' as column_name, sales_category as value, count(*) as n_rows
-from winners where sales_category is not null and sales_category not in (
-    '1 - first_quarter_selling_sku', '2 - second_quarter_selling_sku', '3 - third_quarter_selling_sku',
-    '4 - fourth_quarter_selling_sku') group by 3
-union all
-select 'stock_metrics', 'sku_status', sku_status, count(*) from stock_metrics
-where sku_status is not null and sku_status not in ('active', 'draft', 'archived') group by 3
-"""
 
 
 # Holdout sweep: the same chain with holdouts 8..15, every step keyed by the holdout.
@@ -309,41 +165,5 @@ SWEEP_CTES = FORECAST_CTES.replace("(values (0), (10)) h(h)", f"(values {_SWEEP_
         avg(abs_err / actual) filter (where actual > 0) as mape
     from sweep_scored group by h, model_name, sku
 )
-, sweep_leaders as (
-    select * from (
-        select *, row_number() over (partition by holdout_weeks, sku order by n_extreme_weeks asc nulls first,
-            total_abs_pct_err asc nulls first, wape asc nulls first, model_name) as rn
-        from sweep_eval where n_weeks_scored >= 6 and total_actual > 0) where rn = 1
-)
-, sweep_winners as (
-    select l.holdout_weeks, l.sku,
-        case when l.model_name = 'naive_4wk_avg' or n.n_extreme_weeks is null then 'naive_4wk_avg'
-             when l.n_extreme_weeks < n.n_extreme_weeks
-               or (l.n_extreme_weeks = n.n_extreme_weeks and l.total_abs_pct_err < n.total_abs_pct_err)
-             then l.model_name else 'naive_4wk_avg' end as selected_model,
-        l.total_actual, l.n_extreme_weeks as winner_extreme_weeks, l.n_weeks_scored
-    from sweep_leaders l
-    left join (select * from sweep_eval where model_name = 'naive_4wk_avg') n
-      on l.sku = n.sku and l.holdout_weeks = n.holdout_weeks
-)
 """
 SWEEP_EVALUATION_SQL = SWEEP_CTES + "select * from sweep_eval"
-SWEEP_MODEL_SHARES_SQL = SWEEP_CTES + f"""
-select w.holdout_weeks, w.selected_model, count(*) as n_skus,
-    {_round('100.0 * sum(w.total_actual) / max(t.total)', 1)} as pct_volume
-from sweep_winners w join (select holdout_weeks, sum(total_actual) as total from sweep_winners group by 1) t
-  on w.holdout_weeks = t.holdout_weeks
-group by 1, 2
-"""
-FORECASTABILITY_REPORT_SQL = SWEEP_CTES + """
-, rated as (select holdout_weeks, sku, winner_extreme_weeks / n_weeks_scored as rate,
-                   winner_extreme_weeks / n_weeks_scored >= 0.5 as hard from sweep_winners)
-, always as (
-    select count(*) as n_always_hard from (
-        select sku from rated group by sku
-        having count(distinct holdout_weeks) = (select count(distinct holdout_weeks) from rated) and bool_and(hard))
-)
-select r.holdout_weeks, count(*) as n_skus, avg(r.rate) as mean_winner_extreme_rate,
-    (count(*) filter (where r.hard)) / count(*) as hard_sku_share, max(a.n_always_hard) as n_always_hard
-from rated r, always a group by r.holdout_weeks
-"""

@@ -130,6 +130,9 @@ def run_holdout_sweep(spark: SparkSession, data_dir: str, warehouse: str,
     s = settings or ForecastSettings()
     facts = SalesFacts(spark, data_dir, settings=s)
     build = run_facts_build(facts, f"{warehouse}/facts")
+    failures = build.blocking_failures()
+    if failures:
+        raise DataTestFailure(f"blocking data tests failed: {failures}")
     weekly, labels = build.weekly, build.labels
     by = ("holdout_weeks",)
     hs = spark.createDataFrame([(int(h),) for h in holdouts], "holdout_weeks long")

@@ -27,14 +27,19 @@ BRAND_FIELD, FLAVOR_FIELD, PUBLISHED_FIELD, HOUSE_SKU_FIELD = "Brand", "Flavor",
 # Layout rank gives the file order used when picking first non-null labels.
 LAYOUT_RANK = {"liquids": 1, "devices": 2, "house": 3}
 
-_MAX_FIELDS = 16
-_CSV_SCHEMA = ", ".join(f"c{i} string" for i in range(_MAX_FIELDS))
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
+# A plain decimal number: no "nan", no type suffix as in "12d".
+_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
-def _fields(line):
-    parsed = F.from_csv(line, _CSV_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed.getField(f"c{i}") for i in range(_MAX_FIELDS)])
+
+def _fields(line, width: int):
+    parsed = F.from_csv(line, ", ".join(f"c{i} string" for i in range(width)), _CSV_OPTIONS)
+    return F.array(*[parsed.getField(f"c{i}") for i in range(width)])
+
+
+def _number(text):
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def _pick(fields, header, names):
@@ -56,14 +61,17 @@ def parse_stock_logs(lines: DataFrame) -> DataFrame:
     Bad dates and non-numeric quantities or covers become null; the layout
     without a cover column reports 0 cover when the quantity is <= 0.
     """
-    lines = lines.dropDuplicates(["file_name", "line_no"])
-    headers = lines.filter(F.col("line_no") == 1).select(
+    header_lines = lines.filter(F.col("line_no") == 1)
+    # Commas in the widest header bound the number of fields that any header names.
+    commas = header_lines.agg(F.max(F.length("line") - F.length(F.replace("line", F.lit(","))))).first()[0]
+    width = (commas or 0) + 1
+    headers = header_lines.select(
         "file_name",
-        F.transform(_fields(F.col("line")), lambda x: strip_ws(x)).alias("_header"),
+        F.transform(_fields(F.col("line"), width), lambda x: strip_ws(x)).alias("_header"),
     )
     data = (
         lines.filter(F.col("line_no") > 1)
-        .select("file_name", "line_no", _fields(F.col("line")).alias("_fields"))
+        .select("file_name", "line_no", _fields(F.col("line"), width).alias("_fields"))
         .join(headers, on="file_name", how="inner")
     )
     fields = F.col("_fields")
@@ -74,8 +82,8 @@ def parse_stock_logs(lines: DataFrame) -> DataFrame:
         .when(_has(h, HOUSE_SKU_FIELD), F.lit("house"))
     )
     raw_date = _pick(fields, h, DATE_FIELDS)
-    qty = strip_ws(_pick(fields, h, QTY_FIELDS)).try_cast("double")
-    cover = strip_ws(_pick(fields, h, COVER_FIELDS)).try_cast("double")
+    qty = _number(strip_ws(_pick(fields, h, QTY_FIELDS)))
+    cover = _number(strip_ws(_pick(fields, h, COVER_FIELDS)))
     brand = F.coalesce(strip_ws(_pick(fields, h, (BRAND_FIELD,))), F.lit(""))
     flavor = F.coalesce(strip_ws(_pick(fields, h, (FLAVOR_FIELD,))), F.lit(""))
     parsed = data.select(

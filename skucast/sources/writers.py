@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skucast.session import materialize
+
 
 class EmptyWriteError(RuntimeError):
     """Raised instead of writing an empty snapshot or vintage."""
@@ -42,11 +44,15 @@ def write_dated(df: DataFrame, path: str, date_col: str | Sequence[str]) -> None
     Uses dynamic partition overwrite, so re-running a date replaces it instead
     of appending a second copy.  An empty frame aborts before anything is written.
     """
+    cols = [date_col] if isinstance(date_col, str) else list(date_col)
+    # Computed once: a check of the first rows alone would fit some models twice.
+    df = materialize(df)
     if is_empty(df):
         raise EmptyWriteError(f"refusing to write an empty frame to {path}")
-    cols = [date_col] if isinstance(date_col, str) else list(date_col)
+    # Rebalancing keeps a small partition in one file and still splits a large one.
     (
-        df.sortWithinPartitions(*cols)
+        df.hint("rebalance", *cols)
+        .sortWithinPartitions(*cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)

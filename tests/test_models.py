@@ -70,3 +70,24 @@ def test_arima_and_pretrained_cover_every_sku(spark):
     pre = M.forecast_pretrained(train, 10, dt.date(2025, 12, 18))
     assert pre.select("sku").distinct().count() == 2
     assert pre.filter(F.col("confidence_level") != 0.9).count() == 0
+
+
+def test_fits_do_not_depend_on_the_unit_of_measure():
+    rng = np.random.default_rng(12)
+    y = 50.0 + np.cumsum(rng.normal(0, 1, 60)) + rng.normal(0, 3, 60)
+    for fit in (fit_local_linear_trend, fit_auto_arima):
+        base = np.array(fit(y, 10, 0.9))
+        for unit in (0.1, 100.0, 1e4, 1e6):
+            assert np.allclose(np.array(fit(y * unit, 10, 0.9)) / unit, base, rtol=1e-6, atol=1e-6)
+
+
+def test_white_noise_mostly_gets_the_mean():
+    rng = np.random.default_rng(8)
+    flat = [np.ptp(fit_auto_arima(rng.normal(20, 10, 60), 10, 0.9)[0]) < 1e-9 for _ in range(60)]
+    assert np.mean(flat) > 0.6
+
+
+def test_arima_minimum_history_is_a_setting():
+    y = np.array([1.0, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12])
+    assert np.ptp(fit_auto_arima(y, 3, 0.9, min_weeks=13)[0]) == 0
+    assert np.ptp(fit_auto_arima(y, 3, 0.9, min_weeks=12)[0]) > 0

@@ -242,3 +242,42 @@ def test_stock_cover(spark):
     rates = I.trailing_sales_rate(lines, snap.select("snapshot_date"), RULES)
     got = {r.sku: (r.avg_daily_sales_14d, r.stock_in_days) for r in I.stock_cover(snap, rates).collect()}
     assert got == {"A": (2.0, 15.0), "B": (0.0, None)}
+
+
+def test_forecast_display_by_hand(spark):
+    """One SKU in cartons of 5: a past week, a week with both, and a future week; a second SKU without label or actuals."""
+    weekly = spark.createDataFrame([("A", day(1), 2, 3.0, 0, 9.0), ("A", day(8), 4, 4.0, 1, 9.0)],
+                                   "sku string, week_start date, net_qty_raw long, net_qty_unconstrained double, "
+                                   "low_stock_days long, winsor_cap_qty double")
+    latest = spark.createDataFrame([("m", "A", day(8), 6.0, 5.0, 7.0, 0.9, day(2), day(1)), ("m", "A", day(15), 1.0, 0.0, 2.0, 0.9, day(2), day(1)),
+                                    ("m", "B-LK", day(8), 2.0, 1.0, 3.0, 0.9, day(2), day(1))],
+                                   "model_name string, sku string, forecast_week_start date, forecast_value double, lower_bound double, "
+                                   "upper_bound double, confidence_level double, forecast_run_date date, train_end_week date")
+    labels = spark.createDataFrame([("A", "a", 5)], "sku string, sku_description string, _extracted_unit_conversion long")
+    demand = spark.createDataFrame([("A", "m"), ("B", "m")], "sku string, selected_model string")
+    shown = {(r.sku, r.ds): (r.period, r.actual, r.actual_unconstrained, r.forecast_value, r.upper_bound, r.selected_model, r._extracted_unit_conversion)
+             for r in D.forecast_display(weekly, latest, labels, demand).collect()}
+    assert shown == {("A", day(1)): ("train (history)", 10.0, 15.0, None, None, "m", 5),
+                     ("A", day(8)): ("test (holdout)", 20.0, 20.0, 30.0, 35.0, "m", 5),
+                     ("A", day(15)): ("forecast only", None, None, 5.0, 10.0, "m", 5),
+                     ("B-LK", day(8)): ("forecast only", None, None, 2.0, 3.0, None, None)}
+
+
+def test_winner_needs_fewer_misses_or_a_smaller_error(spark):
+    """Leaders by misses, then error; SKUs without a naive row, or with too few weeks, by hand."""
+    rows = [("naive_4wk_avg", "A", 8, 2, 50.0, 0.2, 0.9), ("x", "A", 8, 1, 50.0, 0.9, 0.9), ("naive_4wk_avg", "B", 8, 1, 40.0, 0.3, 0.9),
+            ("x", "B", 8, 1, 40.0, 0.2, 0.9), ("x", "C", 8, 0, 30.0, 0.1, 0.1), ("naive_4wk_avg", "D", 5, 0, 20.0, 0.0, 0.0),
+            ("x", "D", 6, 1, 20.0, 0.0, 0.0), ("x", "E", 5, 0, 10.0, 0.0, 0.0)]
+    ev = spark.createDataFrame(rows, "model_name string, sku string, n_weeks_scored long, n_extreme_weeks long, total_actual double, "
+                                     "total_abs_pct_err double, wape double")
+    labels = spark.createDataFrame([("A", "a")], "sku string, sku_description string")
+    found = {r.sku: (r.selected_model, r.winner_extreme_weeks, r.naive_extreme_weeks, r.sku_description) for r in E.select_winner(ev, labels).collect()}
+    assert found == {"A": ("x", 1, 2, "a"), "B": ("x", 1, 1, None), "C": ("naive_4wk_avg", 0, None, None), "D": ("naive_4wk_avg", 1, 0, None)}
+
+
+def test_production_totals_use_the_winner_or_the_fallback(spark):
+    rows = [(m, s, day(1 + 7 * k), v, day(3), day(1)) for m, s, v in (("naive_4wk_avg", "A", 2.0), ("x", "A", 3.0), ("naive_4wk_avg", "B", 1.25), ("x", "C", 9.0)) for k in (1, 2)]
+    latest = spark.createDataFrame(rows, "model_name string, sku string, forecast_week_start date, forecast_value double, forecast_run_date date, train_end_week date")
+    choice = D.choose_model(latest, spark.createDataFrame([("A", "x")], "sku string, selected_model string"), "naive_4wk_avg")
+    totals = {r.sku: (r.selected_model, r.is_fallback_model, r.forecast_total_qty, r.n_forecast_weeks) for r in D.window_totals(latest, choice).collect()}
+    assert totals == {"A": ("x", False, 6.0, 2), "B": ("naive_4wk_avg", True, 2.5, 2)}

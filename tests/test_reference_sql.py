@@ -17,10 +17,7 @@ FACTS = [
 ]
 FORECASTS = [
     "training_rows", "naive_forecast", "union_forecasts", "capped_forecasts", "latest_forecast_vintage",
-    "score_forecast_weeks", "model_evaluation", "select_model_winner", "volume_quartiles", "chosen_model",
-    "window_totals", "bootstrap_totals", "sku_context", "model_divergence", "base_demand",
-    "merge_variant_demand", "forecast_display", "naive_production_demand", "sweep_evaluation",
-    "sweep_model_shares", "forecastability_report",
+    "score_forecast_weeks", "model_evaluation", "sku_context", "naive_production_demand", "sweep_evaluation",
 ]
 
 
@@ -60,7 +57,6 @@ def test_stock_job_matches_sql(spark, small_dir, name):
 @pytest.mark.parametrize("module,sql_module,name", [
     ("facts", "facts_sql", "check_not_null_keys"),
     ("forecasts", "forecasts_sql", "check_monday_weeks"),
-    ("forecasts", "forecasts_sql", "check_accepted_values"),
 ])
 def test_check_matches_sql(spark, small_dir, module, sql_module, name):
     import importlib

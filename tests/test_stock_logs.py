@@ -124,3 +124,14 @@ def test_merge_matches_python(spark, data_root):
     got = {(r.sku, r.snapshot_date): (r.product_title, r.sku_status, r.inventory_qty, r.stock_in_days)
            for r in merge_stock_logs(parse_stock_logs(raw)).collect()}
     assert got == expected
+
+
+def test_wide_headers_and_words_that_look_like_numbers(spark):
+    """Invented lines: the needed columns stand after twenty others, and quantities hold text."""
+    extra = ",".join(f"x{i}" for i in range(20))
+    lines = [("w.csv", 1, f"{extra},Recording_date,HOUSE SKU,Product Title,QTY_merged,STOCK_IN_DAYS")]
+    lines += [("w.csv", k + 2, f"{extra},2025-01-02AM,S{k},T,{q},3") for k, q in enumerate(["7", "nan", "12d", "-1.50", "1e1", "Infinity"])]
+    parsed = parse_stock_logs(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    assert [r.inventory_qty for r in parsed.orderBy("line_no").collect()] == [7.0, None, None, -1.5, 10.0, None]
+    merged = merge_stock_logs(parsed).orderBy("sku").collect()
+    assert [(r.sku, r.inventory_qty, r.stock_in_days) for r in merged] == [("S0", 7, 3.0), ("S3", -2, 3.0), ("S4", 10, 3.0)]
