@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skucast.llm.vector_blocks import search_in_blocks, usable_vectors
 
 _LEAF = 16
+_GROUP = 256
 
 
 def cover_tree(points: np.ndarray) -> dict[str, np.ndarray]:
@@ -67,66 +68,62 @@ def dual_tree_search(tree: dict[str, np.ndarray], asked: dict[str, np.ndarray],
     """
     points, targets = tree["points"], asked["points"]
     sizes = np.linalg.norm(points[tree["center"]], axis=1)
-    slack = 1e-9 * (1 + np.abs(points).max() * np.abs(targets).max() * points.shape[1])
+    largest = 1 + np.abs(points).max() * np.abs(targets).max() * points.shape[1]
     # Products of integers are exact in doubles below 2^53; larger ones are counted in 64-bit integers.
-    exact = slack < 1e-9 * 2**53
-    kept: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-
-    def bounds(group: int, nodes: np.ndarray) -> np.ndarray:
-        middle, reach = targets[asked["center"][group]], asked["radius"][group]
-        straight = points[tree["center"][nodes]] @ middle
-        far = tree["radius"][nodes]
-        return straight + np.linalg.norm(middle) * far + sizes[nodes] * reach + far * reach + slack
-
-    def score(members: np.ndarray, nodes: np.ndarray, worst: np.ndarray) -> np.ndarray:
-        """Score the points of some leaves against all members; returns each member's k-th best."""
-        where = np.concatenate([tree["order"][tree["first"][n] : tree["last"][n]] for n in nodes])
-        if exact:
-            found = targets[members] @ points[where].T
-        else:
-            found = (targets[members].astype(np.int64) @ points[where].T.astype(np.int64))
-        for row, member in enumerate(members):
-            good = np.flatnonzero(found[row] >= worst[row])
-            if len(good):
-                kept[member].append((found[row][good], where[good]))
-                every = np.concatenate([s for s, _ in kept[member]])
-                # One more than k, since the query itself may be among them.
-                if len(every) > k:
-                    worst[row] = np.partition(every, len(every) - k - 1)[len(every) - k - 1]
-        return worst
-
-    def visit(group: int, frontier: np.ndarray, floor: float) -> None:
-        first, last = asked["first"][group], asked["last"][group]
-        if last - first > 256 and asked["below"][group]:
-            inner = tree["below"][frontier] > 0
-            deeper = [np.arange(tree["below"][n], tree["beyond"][n]) for n in frontier[inner]]
-            frontier = np.concatenate([frontier[~inner], *deeper])
-            for child in range(asked["below"][group], asked["beyond"][group]):
-                visit(child, frontier, floor)
+    kind, least = (np.float64, -np.inf) if largest < 2**53 else (np.int64, np.iinfo(np.int64).min)
+
+    def below(nodes: np.ndarray) -> np.ndarray:
+        return np.concatenate([nodes[:0], *[np.arange(tree["below"][n], tree["beyond"][n]) for n in nodes]])
+
+    def groups(node: int) -> Iterator[np.ndarray]:
+        """The queries in parts of up to ``_GROUP`` that stand together in their tree."""
+        first, last = asked["first"][node], asked["last"][node]
+        if last - first <= _GROUP or not asked["below"][node]:
+            yield from (asked["order"][i : min(i + _GROUP, last)] for i in range(first, last, _GROUP))
             return
-        members = asked["order"][first:last]
-        kept.update({int(m): [] for m in members})
-        worst = np.full(len(members), -np.inf)
+        start = first
+        for child in range(asked["below"][node], asked["beyond"][node]):
+            if asked["last"][child] - start > _GROUP:
+                if asked["first"][child] > start:
+                    yield asked["order"][start : asked["first"][child]]
+                start = asked["first"][child]
+                if asked["last"][child] - start > _GROUP:
+                    yield from groups(child)
+                    start = asked["last"][child]
+        if last > start:
+            yield asked["order"][start:last]
+
+    for members in groups(0):
+        queries = targets[members]
+        middle = queries.mean(axis=0)
+        reach, length = np.linalg.norm(queries - middle, axis=1).max(), np.linalg.norm(middle)
+        # One more than k, since a query itself may be among its best.
+        best, frontier, found, step = np.full((len(members), k + 1), least, kind), np.array([0]), [], 1024
         while len(frontier):
-            upper = bounds(group, frontier)
-            open_ = upper >= worst.min()
+            far = tree["radius"][frontier]
+            upper = points[tree["center"][frontier]] @ middle + length * far + (sizes[frontier] + far) * reach
+            open_ = upper + 1e-9 * largest >= best.min()
             frontier, upper = frontier[open_], upper[open_]
-            best = np.argsort(-upper)[:1024]
-            chosen, rest = frontier[best], np.delete(frontier, best)
+            first = np.argsort(-upper)
+            chosen, frontier, step = frontier[first[:step]], frontier[first[step:]], 2 * step
             leaves = tree["below"][chosen] == 0
+            frontier = np.concatenate([frontier, below(chosen[~leaves])])
             if leaves.any():
-                worst = score(members, chosen[leaves], worst)
-            frontier = np.concatenate([rest, *[np.arange(tree["below"][n], tree["beyond"][n]) for n in chosen[~leaves]]])
-
-    visit(0, np.array([0]), -np.inf)
-    for query, parts in kept.items():
-        scores, where = (np.concatenate(x) for x in zip(*parts))
-        near = np.concatenate([ids[w] for w in where])
-        scores = np.repeat(scores, [len(ids[w]) for w in where])
-        other = near != own[query]
-        near, scores = near[other], scores[other]
-        top = np.lexsort((near, -scores))[:k]
-        yield query, near[top], scores[top].astype(np.int64)
+                where = np.concatenate([tree["order"][tree["first"][n] : tree["last"][n]] for n in chosen[leaves]])
+                scores = queries.astype(kind) @ points[where].T.astype(kind)
+                row, column = np.nonzero(scores >= best.min(axis=1, keepdims=True))
+                found.append((row, where[column], scores[row, column]))
+                best = np.partition(np.concatenate([best, scores], axis=1), -k - 1, axis=1)[:, -k - 1 :]
+        row, where, scores = (np.concatenate(x) for x in zip(*found))
+        good = scores >= best.min(axis=1)[row]
+        row, where, scores = row[good], where[good], scores[good]
+        for at, query in enumerate(members):
+            mine = row == at
+            near = np.concatenate([ids[w] for w in where[mine]])
+            score = np.repeat(scores[mine], [len(ids[w]) for w in where[mine]])
+            near, score = near[near != own[query]], score[near != own[query]]
+            top = np.lexsort((near, -score))[:k]
+            yield query, near[top], score[top].astype(np.int64)
 
 
 def top_inner_products(table: DataFrame, is_query: Column, k: int, scale: int = 64, id_col: str = "vec_id",
