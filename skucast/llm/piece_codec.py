@@ -34,7 +34,7 @@ class PieceCodec(dict):
     up to ``max_words``; it encodes others each time.
     """
 
-    def __init__(self, model: bytes, merges: bool = True, max_words: int = 800_000):
+    def __init__(self, model: bytes, merges: bool = True, max_words: int = 300_000):
         super().__init__()
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.merges, self.max_words = merges, max_words

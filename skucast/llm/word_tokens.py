@@ -22,7 +22,7 @@ class WordEncoder(dict):
     those that the tokenizer gives for the whole text.
     """
 
-    def __init__(self, definition: str, max_words: int = 800_000):
+    def __init__(self, definition: str, max_words: int = 200_000):
         super().__init__()
         self.tokenizer, self.max_words = Tokenizer.from_str(definition), max_words
         if self.ids("a b.\na") != self.ids("a") + self.ids("b.") + self.ids("a"):
