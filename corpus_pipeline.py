@@ -46,8 +46,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 4096 tokens, with their ids."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Pack what is left into sequences of 4096 tokens, with their ids.
+
+    Workers of earlier stages may still hold memory, so this one remembers fewer words.
+    """
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), cached_words=200_000)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

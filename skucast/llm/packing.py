@@ -52,8 +52,8 @@ def _bin_numbers(start: int, count: int) -> np.ndarray:
 
 
 def _tokenize_and_fit(batches: Iterator[pa.RecordBatch], definition, capacity: int, end: int,
-                      window_tokens: int) -> Iterator[pa.RecordBatch]:
-    encoder, stop = encoder_of(definition), np.array([end], "<u4").tobytes()
+                      window_tokens: int, cached_words: int) -> Iterator[pa.RecordBatch]:
+    encoder, stop = encoder_of(definition, cached_words), np.array([end], "<u4").tobytes()
 
     def fitted(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         nonlocal made
@@ -95,7 +95,7 @@ def _refit(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Reco
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                    capacity: int = 4096, end_id: int = 1, nearly_full: float = 0.999,
-                   window_tokens: int = 4_000_000, bins_per_task: int = 100_000) -> DataFrame:
+                   window_tokens: int = 4_000_000, bins_per_task: int = 100_000, cached_words: int = 800_000) -> DataFrame:
     """Every piece of every document with its token ids and its place in a sequence.
 
     Columns: ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens
@@ -108,6 +108,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     ``nearly_full`` are done; the others become items and meet the bins of other
     partitions in further rounds, each in fewer tasks, of at most about
     ``bins_per_task`` bins, until a round saves less than one bin in a thousand.
+    ``cached_words`` trades a worker's memory (about 200 bytes each) for time.
     Rows with a null id or a repeated id are packed like any other; columns
     besides the two named play no part.
     """
@@ -117,7 +118,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids binary, bin long, offset long, fill long"
     pieces = put_down(source.mapInArrow(
-        lambda it: _tokenize_and_fit(it, definition, capacity, end_id, window_tokens), schema), "pieces")
+        lambda it: _tokenize_and_fit(it, definition, capacity, end_id, window_tokens, cached_words), schema), "pieces")
 
     done = int(capacity * nearly_full)
     left = pieces.filter((F.col("fill") < done) & (F.col("offset") == 0)).select("bin", "fill")

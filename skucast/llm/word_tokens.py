@@ -22,7 +22,7 @@ class WordEncoder(dict):
     those that the tokenizer gives for the whole text.
     """
 
-    def __init__(self, definition: str, max_words: int = 200_000):
+    def __init__(self, definition: str, max_words: int = 800_000):
         super().__init__()
         self.tokenizer, self.max_words = Tokenizer.from_str(definition), max_words
         if self.ids("a b.\na") != self.ids("a") + self.ids("b.") + self.ids("a"):
@@ -67,13 +67,13 @@ class WordEncoder(dict):
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
-def encoder_of(definition: Broadcast) -> WordEncoder:
+def encoder_of(definition: Broadcast, max_words: int = 800_000) -> WordEncoder:
     """The encoder of a broadcast tokenizer file; a Python worker keeps it between tasks."""
     text = definition.value
-    key = hash(text)
+    key = hash((text, max_words))
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(text)
+        _ENCODERS[key] = WordEncoder(text, max_words)
     return _ENCODERS[key]
 
 
