@@ -157,7 +157,9 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", merg
         found = [None if t is None else np.frombuffer(codec.encode(t), "<i4") for t in texts.to_pylist()]
         return pa.array(found, pa.list_(pa.int32()))
 
-    return docs.drop("piece_ids").select("*", F.arrow_udf(encode, "array<int>")(F.col(text_col)).alias("piece_ids"))
+    # Spark repeats a deterministic function inside later ones that use its result; this one should run once.
+    once = F.arrow_udf(encode, "array<int>").asNondeterministic()
+    return docs.drop("piece_ids").select("*", once(F.col(text_col)).alias("piece_ids"))
 
 
 def decode_pieces(docs: DataFrame, model_path: str, ids_col: str = "piece_ids") -> DataFrame:
