@@ -9,6 +9,7 @@ from itertools import groupby
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -31,13 +32,14 @@ class PieceCodec(dict):
     give.  A unigram model (``merges=False``) allows every step.
 
     Pieces never go on after a word, so the codec is a dict of words it has met,
-    up to ``max_words``; it encodes others each time.
+    up to ``max_words``; it encodes others each time.  The same goes for borders
+    between two pieces, up to ``max_pairs``.
     """
 
-    def __init__(self, model: bytes, merges: bool = True, max_words: int = 300_000):
+    def __init__(self, model: bytes, merges: bool = True, max_words: int = 600_000, max_pairs: int = 2_000_000):
         super().__init__()
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.merges, self.max_words = merges, max_words
+        self.merges, self.max_words, self.max_pairs = merges, max_words, max_pairs
         size = self.library.get_piece_size()
         self.pieces = [self.library.id_to_piece(i) for i in range(size)]
         normal = [i for i in range(size) if not (self.library.is_byte(i) or self.library.is_control(i)
@@ -50,14 +52,15 @@ class PieceCodec(dict):
         self.known = {p for p in self.rank if len(p) == 1}
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in range(size) if self.library.is_byte(i)}
         back = {i: bytes([b]) for b, i in self.bytes.items()}
-        self.spelled = [back.get(i, p.replace(SPACE, " ").encode() if p in self.rank else b"") for i, p in enumerate(self.pieces)]
+        spelled = [back.get(i, p.replace(SPACE, " ").encode() if p in self.rank else b"") for i, p in enumerate(self.pieces)]
+        self.spelled = pa.array(spelled, pa.large_binary())
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.rank):
             raise ValueError("this model has pieces that go on after a word")
         self.borders: dict[int, bool] = {}  # by left * number of pieces + right
         self.chunks = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-        # Where no piece goes on from a Latin letter to anything else, a stop or comma after a word stands alone.
-        self.marks = {} if any(re.search(f"[{_LATIN}][^{_LATIN}]", p) for p in self.rank) else {
-            m: self._spell(m) for m in ".,"}
+        # Where no piece goes on from a Latin letter to anything else, what follows the first letters stands alone.
+        self.splits = not any(re.search(f"[{_LATIN}][^{_LATIN}]", p) for p in self.rank)
+        self.tails: dict[str, bytes] = {}
 
     def _holds(self, left: int, right: int) -> bool:
         """Whether merging the letters of two pieces in a row gives these two again."""
@@ -71,20 +74,36 @@ class PieceCodec(dict):
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts == [self.pieces[left], self.pieces[right]]
 
+    def _merged_path(self, word: str) -> list[int]:
+        """The one path whose borders all hold: each end keeps the first piece that is allowed there."""
+        borders, size = self.borders, len(self.pieces)
+        last, begun, done = [-1] * (len(word) + 1), [0] * (len(word) + 1), -1
+        for at, (piece, length, _) in self.automaton.iter(word):
+            if at == done:
+                continue  # one path leads here, and it is found
+            start = at + 1 - length
+            if start:
+                pair = last[start] * size + piece
+                holds = borders.get(pair)
+                if holds is None:
+                    holds = self._holds(last[start], piece)
+                    if len(borders) < self.max_pairs:
+                        borders[pair] = holds
+                if not holds:
+                    continue
+            last[at + 1], begun[at + 1], done = piece, start, at
+        path, at = [], len(word)
+        while at:
+            path.append(last[at])
+            at = begun[at]
+        return path[::-1]
+
     def _best_path(self, word: str) -> list[int]:
+        if self.merges:
+            return self._merged_path(word)
         best, last, begun = [0.0] + [-np.inf] * len(word), [-1] * (len(word) + 1), [0] * (len(word) + 1)
-        borders, size = self.borders, len(self.pieces)
         for end, (piece, length, score) in self.automaton.iter(word):
             end, start = end + 1, end + 1 - length
-            if self.merges:
-                if last[end] >= 0:
-                    continue  # one path leads here, and it is found
-                if start:
-                    holds = borders.get(last[start] * size + piece)
-                    if holds is None:
-                        holds = borders[last[start] * size + piece] = self._holds(last[start], piece)
-                    if not holds:
-                        continue
             if best[start] + score > best[end]:
                 best[end], last[end], begun[end] = best[start] + score, piece, start
         path, at = [], len(word)
@@ -106,10 +125,16 @@ class PieceCodec(dict):
 
     def __missing__(self, word: str) -> bytes:
         """A word after a space; one that begins with a line break has no space before it."""
-        if word[-1:] in self.marks and _WORD.fullmatch(word, 0, len(word) - 1):
-            value = self[word[:-1]] + self.marks[word[-1]]
-        else:
-            value = self._spell(word if word.startswith("\n") else SPACE + word)
+        letters = self.splits and _WORD.match(word)
+        if letters and letters.end() < len(word):
+            tail = word[letters.end():]
+            ids = self.tails.get(tail)
+            if ids is None:
+                ids = self._spell(tail)
+                if len(self.tails) < self.max_words:
+                    self.tails[tail] = ids
+            return self[letters[0]] + ids  # not kept, which leaves room for words
+        value = self._spell(word if word.startswith("\n") else SPACE + word)
         if len(self) < self.max_words:
             self[word] = value
         return value
@@ -123,9 +148,14 @@ class PieceCodec(dict):
             return b"".join(map(self.__getitem__, text[1:].replace("\n", SPACE + "\n").split(SPACE)))
         return b"".join(map(self._spell, self.chunks.findall(text)))
 
-    def decode(self, ids: np.ndarray) -> str:
-        text = b"".join([self.spelled[i] for i in ids.tolist()]).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, null for null."""
+        ids, ends = lists.flatten(), np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+        spelled = self.spelled.take(ids)  # these bytes stand next to each other, so texts are slices of them
+        at = np.frombuffer(spelled.buffers()[1], "<i8", len(ids) + 1)[ends]
+        whole = memoryview(spelled.buffers()[2] or b"")
+        texts = [str(whole[a:b], "utf-8", "replace").removeprefix(" ") for a, b in zip(at.tolist(), at[1:].tolist())]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
 
 _CODECS: dict[tuple[int, bool], PieceCodec] = {}
@@ -167,7 +197,6 @@ def decode_pieces(docs: DataFrame, model_path: str, ids_col: str = "piece_ids")
     model = _share(docs, model_path)
 
     def decode(lists: pa.Array) -> pa.Array:
-        codec = _codec(model, True)
-        return pa.array([codec.decode(np.asarray(ids.values)) if ids.is_valid else None for ids in lists], pa.string())
+        return _codec(model, True).decode(lists)
 
     return docs.drop("decoded").select("*", F.arrow_udf(decode, "string")(F.col(ids_col)).alias("decoded"))
