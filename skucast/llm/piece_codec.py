@@ -36,7 +36,7 @@ class PieceCodec(dict):
     between two pieces, up to ``max_pairs``.
     """
 
-    def __init__(self, model: bytes, merges: bool = True, max_words: int = 600_000, max_pairs: int = 2_000_000):
+    def __init__(self, model: bytes, merges: bool = True, max_words: int = 250_000, max_pairs: int = 1_000_000):
         super().__init__()
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.merges, self.max_words, self.max_pairs = merges, max_words, max_pairs
