@@ -9,7 +9,6 @@ from itertools import groupby
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -36,7 +35,7 @@ class PieceCodec(dict):
     between two pieces, up to ``max_pairs``.
     """
 
-    def __init__(self, model: bytes, merges: bool = True, max_words: int = 250_000, max_pairs: int = 1_000_000):
+    def __init__(self, model: bytes, merges: bool = True, max_words: int = 150_000, max_pairs: int = 1_000_000):
         super().__init__()
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.merges, self.max_words, self.max_pairs = merges, max_words, max_pairs
@@ -148,14 +147,9 @@ class PieceCodec(dict):
             return b"".join(map(self.__getitem__, text[1:].replace("\n", SPACE + "\n").split(SPACE)))
         return b"".join(map(self._spell, self.chunks.findall(text)))
 
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        """The text of each list of ids, null for null."""
-        ids, ends = lists.flatten(), np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
-        spelled = self.spelled.take(ids)  # these bytes stand next to each other, so texts are slices of them
-        at = np.frombuffer(spelled.buffers()[1], "<i8", len(ids) + 1)[ends]
-        whole = memoryview(spelled.buffers()[2] or b"")
-        texts = [str(whole[a:b], "utf-8", "replace").removeprefix(" ") for a, b in zip(at.tolist(), at[1:].tolist())]
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+    def decode(self, ids: pa.Array) -> str:
+        spelled = self.spelled.take(ids)  # its bytes stand next to each other
+        return str(spelled.buffers()[2] or b"", "utf-8", "replace").removeprefix(" ")
 
 
 _CODECS: dict[tuple[int, bool], PieceCodec] = {}
@@ -184,8 +178,10 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", merg
 
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(model, merges)
-        found = [None if t is None else np.frombuffer(codec.encode(t), "<i4") for t in texts.to_pylist()]
-        return pa.array(found, pa.list_(pa.int32()))
+        found = [codec.encode(t.as_py()) for t in texts]
+        ends = pa.array(np.cumsum([0, *map(len, found)]) // 4, pa.int32())
+        ids = pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(found))])
+        return pa.ListArray.from_arrays(ends, ids, mask=texts.is_null())
 
     # Spark repeats a deterministic function inside later ones that use its result; this one should run once.
     once = F.arrow_udf(encode, "array<int>").asNondeterministic()
@@ -197,6 +193,7 @@ def decode_pieces(docs: DataFrame, model_path: str, ids_col: str = "piece_ids")
     model = _share(docs, model_path)
 
     def decode(lists: pa.Array) -> pa.Array:
-        return _codec(model, True).decode(lists)
+        codec = _codec(model, True)
+        return pa.array((codec.decode(ids.values) if ids.is_valid else None for ids in lists), pa.string())
 
     return docs.drop("decoded").select("*", F.arrow_udf(decode, "string")(F.col(ids_col)).alias("decoded"))
