@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skucast.config import BusinessRules
@@ -61,20 +63,24 @@ def normalize_orders(raw: DataFrame, rules: BusinessRules) -> DataFrame:
     )
 
 
-def global_exclusions(rules: BusinessRules):
-    """Predicate of the global exclusions; null titles and customers pass."""
+def global_exclusion_reasons(rules: BusinessRules) -> dict[str, Column]:
+    """Why a line is no sale, by name and in order; null titles and customers are no reason."""
     title = F.lower(F.coalesce(F.col("product_title"), F.lit("none")))
     sku = F.coalesce(F.col("sku"), F.lit("none"))
     customer = F.coalesce(F.col("customer_name"), F.lit("none"))
-    return (
-        F.col("cancel_at").isNull()
-        & ~title.rlike(rules.non_product_title_pattern)
-        & ~sku.endswith(F.lit(rules.sample_sku_suffix))
-        & ~customer.startswith(F.lit(rules.house_customer_prefix))
-        & (sku != F.lit("none"))
-        & F.col("net_qty").isNotNull()
-        & (F.col("net_qty") != 0)
-    )
+    return {
+        "cancelled": F.col("cancel_at").isNotNull(),
+        "non-product title": title.rlike(rules.non_product_title_pattern),
+        "sample sku": sku.endswith(F.lit(rules.sample_sku_suffix)),
+        "house customer": customer.startswith(F.lit(rules.house_customer_prefix)),
+        "missing sku": sku == F.lit("none"),
+        "no quantity": F.coalesce(F.col("net_qty"), F.lit(0)) == 0,
+    }
+
+
+def global_exclusions(rules: BusinessRules) -> Column:
+    """Predicate of the lines that no global exclusion drops."""
+    return reduce(Column.__and__, [~reason for reason in global_exclusion_reasons(rules).values()])
 
 
 def exclude_orders(lines: DataFrame, rules: BusinessRules) -> DataFrame:
@@ -82,26 +88,23 @@ def exclude_orders(lines: DataFrame, rules: BusinessRules) -> DataFrame:
     return lines.filter(global_exclusions(rules))
 
 
-def demand_exclusions(rules: BusinessRules, keep_nulls: bool):
-    """Predicate of the demand-only exclusions.
+def demand_exclusion_reasons(rules: BusinessRules, keep_nulls: bool = False) -> dict[str, Column]:
+    """Why a sale is no demand, by name and in order.
 
-    The demand path drops null titles and customers; the stock path reads them
-    as 'none' and so keeps them.
+    The demand path drops null titles and customers; the stock path keeps them.
     """
-    if keep_nulls:
-        title = F.lower(F.coalesce(F.col("product_title"), F.lit("none")))
-        customer = F.lower(F.coalesce(F.col("customer_name"), F.lit("none")))
-        return ~title.rlike(rules.non_demand_title_pattern) & ~customer.rlike(
-            rules.non_demand_customer_pattern
-        )
-    title = F.lower(F.col("product_title"))
-    customer = F.lower(F.col("customer_name"))
-    return (
-        title.isNotNull()
-        & customer.isNotNull()
-        & ~title.rlike(rules.non_demand_title_pattern)
-        & ~customer.rlike(rules.non_demand_customer_pattern)
-    )
+    def matches(column: str, pattern: str) -> Column:
+        return F.coalesce(F.lower(F.col(column)).rlike(pattern), F.lit(not keep_nulls))
+
+    return {
+        "non-demand title": matches("product_title", rules.non_demand_title_pattern),
+        "non-demand customer": matches("customer_name", rules.non_demand_customer_pattern),
+    }
+
+
+def demand_exclusions(rules: BusinessRules, keep_nulls: bool) -> Column:
+    """Predicate of the lines that no demand-only exclusion drops."""
+    return reduce(Column.__and__, [~reason for reason in demand_exclusion_reasons(rules, keep_nulls).values()])
 
 
 def exclude_non_demand(lines: DataFrame, rules: BusinessRules, keep_nulls: bool = False) -> DataFrame:
