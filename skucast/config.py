@@ -72,6 +72,8 @@ class ForecastSettings:
     stock_rate_days: int = 14
     bootstrap_recent_days: int = 63
     naive_window_weeks: int = 4
+    # Names of fitted models that runs leave out.
+    left_out_models: tuple[str, ...] = ()
     as_of: dt.date = field(default_factory=lambda: dt.date(2025, 12, 18))
 
     def with_holdout(self, holdout_weeks: int) -> "ForecastSettings":

@@ -4,6 +4,7 @@ A run writes into one warehouse folder: facts, data-test report, forecast
 vintages, scored weeks, evaluation, winners and winner history.  A failed
 blocking data test stops the run before any forecast table is written;
 negative-demand rows, which returns cause, are reported but do not block.
+Winners and demand are tested before they replace the stored tables.
 """
 
 from __future__ import annotations
@@ -13,18 +14,31 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skucast.config import ForecastSettings
+from skucast.config import ARIMA_MODEL, KALMAN_MODEL, PRETRAINED_MODEL, ForecastSettings
 from skucast.operators import demand as D
 from skucast.operators import evaluation as E
 from skucast.operators import models as M
 from skucast.operators import forecasts as FC
+from skucast.operators import quality as Q
 from skucast.plans.facts import DataTestFailure, SalesFacts, run_facts_build
 from skucast.plans.forecasts import SWEEP_HOLDOUTS, EvaluationRun, ProductionRun, naive_vintage, sweep_evaluation_of
 from skucast.plans.tables import WINNERS_SCHEMA, history_table, read_vintages, snapshot_winners, write_vintage
-from skucast.session import new_run_dir
+from skucast.session import materialize, new_run_dir
 from skucast.sources.writers import VersionedTable, write_table
 
 
+def sound(df: DataFrame, name: str, by: tuple = ()) -> DataFrame:
+    """``df`` computed once and tested: every row has a SKU of its own, and winners a known sales category."""
+    df = materialize(df)
+    checks = {"not_null": df.filter("sku is null"), "unique": Q.check_unique(df, [*by, "sku"])}
+    if name == "winners":
+        checks["accepted_values"] = Q.check_accepted_values(df, "sales_category", list(E.SALES_CATEGORIES.values()))
+    failures = [(check, name) for check, found in checks.items() if not found.isEmpty()]
+    if failures:
+        raise DataTestFailure(f"blocking data tests failed: {failures}")
+    return df
+
+
 def run_stored_evaluation(
     spark: SparkSession,
     data_dir: str,
@@ -60,7 +74,7 @@ def run_stored_evaluation(
     write_table(E.evaluate(scored), f"{warehouse}/evaluation", ["model_name", "sku"])
     evaluation = spark.read.parquet(f"{warehouse}/evaluation")
     winners = VersionedTable(spark, f"{warehouse}/winners", WINNERS_SCHEMA)
-    winners.write(E.select_winner(evaluation, labels, s.min_scored_weeks), ["sku"])
+    winners.write(sound(E.select_winner(evaluation, labels, s.min_scored_weeks), "winners"), ["sku"])
     snapshot_winners(history_table(spark, f"{warehouse}/winner_history"), winners.read(), s.as_of,
                      s.holdout_weeks)
     return winners.read()
@@ -72,13 +86,15 @@ def evaluate_stored_forecasts(spark: SparkSession, data_dir: str, warehouse: str
 
 
 def fitted_models(s: ForecastSettings, by: tuple = ()) -> tuple:
-    """Builders of the three fitted models' vintages from training rows."""
-    return (
-        lambda train: M.forecast_kalman(train, s.horizon_weeks, s.as_of, s.confidence_level,
-                                        s.kalman_min_train_weeks, by=by),
-        lambda train: M.forecast_arima(train, s.horizon_weeks, s.as_of, s.confidence_level, by=by),
-        lambda train: M.forecast_pretrained(train, s.horizon_weeks, s.as_of, s.confidence_level, by=by),
-    )
+    """Builders of the fitted models' vintages from training rows, less those that the settings leave out."""
+    builders = {
+        KALMAN_MODEL: lambda train: M.forecast_kalman(train, s.horizon_weeks, s.as_of, s.confidence_level,
+                                                      s.kalman_min_train_weeks, by=by),
+        ARIMA_MODEL: lambda train: M.forecast_arima(train, s.horizon_weeks, s.as_of, s.confidence_level, by=by),
+        PRETRAINED_MODEL: lambda train: M.forecast_pretrained(train, s.horizon_weeks, s.as_of, s.confidence_level,
+                                                              by=by),
+    }
+    return tuple(fit for model, fit in builders.items() if model not in s.left_out_models)
 
 
 def run_evaluation(spark: SparkSession, data_dir: str, warehouse: str,
@@ -110,7 +126,7 @@ def run_production(spark: SparkSession, data_dir: str, warehouse: str,
         write_vintage(fit(train), vintages_path)
     winners = VersionedTable(spark, f"{warehouse}/winners", WINNERS_SCHEMA).read()
     prod = ProductionRun(weekly, daily, labels, read_vintages(spark, vintages_path), winners, s)
-    write_table(prod.demand, f"{warehouse}/demand", ["sku"])
+    write_table(sound(prod.demand, "demand"), f"{warehouse}/demand", ["sku"])
     demand = spark.read.parquet(f"{warehouse}/demand")
     write_table(D.forecast_display(weekly, prod.latest, labels, demand), f"{warehouse}/forecast_display",
                 ["model_name", "sku", "ds"])
@@ -150,7 +166,7 @@ def run_holdout_sweep(spark: SparkSession, data_dir: str, warehouse: str,
     w = E.select_winner(ev.drop("sweep_run_date"), labels, s.min_scored_weeks, by=list(by))
     w = w.select("holdout_weeks", F.lit(s.as_of).alias("sweep_run_date"),
                  *[c for c in w.columns if c != "holdout_weeks"])
-    write_table(w, f"{warehouse}/sweep_winners", ["holdout_weeks", "sku"])
+    write_table(sound(w, "winners", by), f"{warehouse}/sweep_winners", ["holdout_weeks", "sku"])
     return spark.read.parquet(f"{warehouse}/sweep_winners")
 
 

@@ -34,6 +34,20 @@ def test_a_failed_data_test_stops_later_writes(spark, small_dir, scratch, monkey
     assert spark.read.parquet(f"{scratch}/facts/run_status").first().status == "failed"
 
 
+def test_winners_and_demand_are_tested_before_they_are_stored(spark):
+    schema = "sku string, sales_category string"
+    known = next(iter(runs.E.SALES_CATEGORIES.values()))
+    assert runs.sound(spark.createDataFrame([("a", known), ("b", None)], schema), "winners").count() == 2
+    for bad, name in (([("a", known)] * 2, "demand"), ([(None, known)], "demand"), ([("a", "made up")], "winners")):
+        with pytest.raises(DataTestFailure):
+            runs.sound(spark.createDataFrame(bad, schema), name)
+
+
+def test_settings_leave_models_out():
+    settings = runs.ForecastSettings(left_out_models=(runs.KALMAN_MODEL,))
+    assert len(runs.fitted_models(settings)) == len(runs.fitted_models(runs.ForecastSettings())) - 1
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="spark://host:7077")
     session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default), sparkContext=context)
