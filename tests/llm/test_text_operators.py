@@ -147,6 +147,17 @@ def test_later_occurrences_of_repeated_passages_go(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_inside_lines_go(spark):
+    passage = "The kettle sang on the old stove. Nobody heard it, for all were out. Rain fell until the evening came."
+    names, rain = "It is by J. R. R. Smith. Yes. No. Well.", "雨が降っていました。猫は家で寝ていました。誰も来ませんでした。"
+    shouts = " ".join(f"Lot{i}!!" for i in range(10, 40))
+    rows = [(1, f"First. {passage} Own end."), (2, f" Own start. {passage} More text.\nLast line."), (3, passage.replace(". ", ".\n") + "\nx"),
+            (4, f"Here. {names} One hand."), (5, f"There. {names} Another hand."), (6, f"夜は長い。{rain}"), (7, f"朝です。{rain}"),
+            (8, "A. B.\nC. D.\nE"), (9, "x\nA. B.\nC. D.\nE"), (10, f"One. {shouts}"), (11, f"Two. {shouts}")]
+    found = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {**{i: (t, 0) for i, t in rows}, 2: (" Own start. More text.\nLast line.", 3), 3: ("x", 3), 7: ("朝です。", 3), 9: ("x", 3), 11: ("Two.", 30)}
+
+
 def test_languages_of_held_out_texts(spark):
     rng, letters = random.Random(1), {"aa": "abcdefg", "bb": "defghij", "cc": "жзийкла"}
     rows = [(i, prose(rng, rng.randint(3, 40), letters[lang]), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 120)]
