@@ -105,12 +105,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ones aside), that also stand somewhere else, in this document or another.
     It may begin and end inside a line; sentences that it shares only in part
     stay, and so do those of under ``LEAST_BYTES`` together that are not whole
-    lines.  The occurrence with the smallest id, then the first place, stays
-    whole; the sentences of all others go.  Sentences that also belong to a
-    first occurrence stay.  A text may become empty, but no row is dropped and
-    texts without a repeat are returned unchanged.  The column ``n_removed``
-    counts the sentences taken out (a line without the end of a sentence is
-    one); one of that name is replaced.
+    lines.  The sentences of every occurrence go but for the one with the
+    smallest id, then the first place.  That one also loses what it shares with
+    a still earlier passage; the earliest of equal sentences always stays.  A
+    text may become empty, but no row is dropped and texts without a repeat are
+    returned unchanged.  The column ``n_removed`` counts the sentences taken out
+    (a line without the end of a sentence is one); one of that name is replaced.
 
     Null texts stay null.  Rows with a null id are returned unchanged and count
     for nothing.  If an id occurs in several rows, each is cut at the places
@@ -128,17 +128,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     spot = F.struct("id", "place")
     repeated = windows.groupBy("hash").agg(F.min(spot).alias("first"), F.max(spot).alias("last")).filter("first <> last")
-    marked = windows.join(repeated.select("hash", "first"), "hash").select(
-        "id", F.struct("place", "size").alias("run"), (F.col("first") == spot).alias("is_first"))
-    covered = marked.groupBy("id").agg(
-        F.collect_set(F.when(~F.col("is_first"), F.col("run"))).alias("later"),
-        F.collect_set(F.when(F.col("is_first"), F.col("run"))).alias("firsts"))
-
-    def spread(runs: str) -> F.Column:
-        return F.array_distinct(F.flatten(F.transform(runs, lambda r: F.sequence(r["place"], r["place"] + r["size"] - 1))))
-
-    cuts = covered.select(F.col("id.id").alias(id_col), F.col("id.key").alias(key),
-                          F.array_except(spread("later"), spread("firsts")).alias(places)).filter(F.size(places) > 0)
+    later = windows.join(repeated.select("hash", "first"), "hash").filter(F.col("first") != spot)
+    runs = later.groupBy("id").agg(F.collect_set(F.struct("place", "size")).alias("runs"))
+    covered = F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["place"], r["place"] + r["size"] - 1))))
+    cuts = runs.select(F.col("id.id").alias(id_col), F.col("id.key").alias(key), covered.alias(places))
     cut = F.udf(without, "string", useArrow=True)
     joined = docs.withColumn(key, text_key).join(cuts, [id_col, key], "left")
     return joined.select(*[

@@ -141,7 +141,7 @@ def test_later_occurrences_of_repeated_passages_go(spark):
     docs = spark.createDataFrame(rows, SCHEMA).select("*", F.lit("x").alias("places"), F.lit(7).alias("n_removed"))
     found = drop_repeated_lines(docs).collect()
     texts = {r.doc_id: (r.text, r.n_removed) for r in found}
-    assert texts == {1: (rows[0][1], 0), 2: ("x\n\ny", 4), 3: ("p\nq\nz", 0), 4: ("", 4), 5: ("k\nk\nk", 2), 6: (None, 0), 7: ("", 0),
+    assert texts == {1: (rows[0][1], 0), 2: ("x\n\ny", 4), 3: ("p\nq\nz", 0), 4: ("", 4), 5: ("k", 4), 6: (None, 0), 7: ("", 0),
                      None: ("p\nq\nr", 0), 8: ("u\nv\nw", 0), 9: (rows[10][1], 0)}
     assert len(found) == len(rows) and found[0].places == "x"
     assert drop_repeated_lines(docs.limit(0)).count() == 0
@@ -158,6 +158,13 @@ def test_repeated_passages_inside_lines_go(spark):
     assert found == {**{i: (t, 0) for i, t in rows}, 2: (" Own start. More text.\nLast line.", 3), 3: ("x", 3), 7: ("朝です。", 3), 9: ("x", 3), 11: ("Two.", 30)}
 
 
+def test_first_copy_of_a_text_loses_an_older_passage(spark):
+    around = "a\nb\nc\np\nq\nr\nd\ne\nf"
+    docs = spark.createDataFrame([(1, "p\nq\nr"), (2, around), (3, around)], SCHEMA)
+    found = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(docs).collect()}
+    assert found == {1: ("p\nq\nr", 0), 2: ("a\nb\nc\nd\ne\nf", 3), 3: ("", 9)}
+
+
 def test_languages_of_held_out_texts(spark):
     rng, letters = random.Random(1), {"aa": "abcdefg", "bb": "defghij", "cc": "жзийкла"}
     rows = [(i, prose(rng, rng.randint(3, 40), letters[lang]), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 120)]
