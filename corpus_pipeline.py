@@ -38,10 +38,21 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group.  Of rows with one id one stays; rows without an id all do."""
-    kept = free_name(docs, "kept_id")
-    ids = near_duplicates(docs).filter("kept and doc_id is not null").select(F.col("doc_id").alias(kept)).distinct()
-    found = docs.join(ids, docs["doc_id"] == ids[kept], "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group.  Rows without an id all stay.
+
+    Rows that share an id count as one document only if their texts are equal.
+    Of different texts one is compared under the id, the others under a large
+    number made from id and text.
+    """
+    own, kept, shared, least = (free_name(docs, n) for n in ("own_id", "kept_id", "shared_id", "least_text"))
+    text = F.xxhash64("text")
+    several = docs.groupBy(F.col("doc_id").alias(shared)).agg(F.min(text).alias(least), F.max(text).alias("most")).filter(
+        F.col(least) < F.col("most")).drop("most")
+    made = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    known = docs.filter("doc_id is not null").join(several, F.col("doc_id") == F.col(shared), "left").withColumn(
+        own, F.when(F.col(least) != text, made).otherwise(F.col("doc_id").cast("long"))).drop(shared, least)
+    ids = near_duplicates(known, id_col=own).filter("kept").select(F.col(own).alias(kept)).distinct()
+    found = known.join(ids, F.col(own) == F.col(kept), "left_semi").dropDuplicates([own]).drop(own)
     return found.unionByName(docs.filter("doc_id is null"))
 
 

@@ -28,6 +28,15 @@ def test_stages_keep_clean_documents_and_columns(spark):
     assert len(packed) == len(left)
 
 
+def test_different_texts_under_one_id_stay(spark):
+    rng = random.Random(4)
+    a, b, c = (prose(rng, 40) for _ in range(3))
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b), (5, b), (5, c), (7, c), (None, a)], "doc_id long, text string")
+    left = dict(corpus_pipeline.STAGES)["near duplicates"](spark, docs, "").collect()
+    assert sorted(r.text for r in left) == sorted([a, a, b, c])
+    assert {(r.doc_id, r.text) for r in left} >= {(3, a), (5, b), (None, a)}
+
+
 def test_stages_on_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     for _, stage in corpus_pipeline.STAGES:
