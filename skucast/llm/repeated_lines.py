@@ -90,10 +90,11 @@ def without(text: str | None, places: list[int] | None) -> str | None:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [window_hashes(t.as_py()) for t in batch.column(1)]
-        owners = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(h) for h, _, _ in found])))
-        hashes, places, sizes = map(np.concatenate, zip(*found or [window_hashes(None)]))
+    """The windows of all texts, made for a few hundred texts at a time to keep memory small."""
+    for part in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
+        found = [window_hashes(t.as_py()) for t in part.column(1)]
+        owners = part.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(h) for h, _, _ in found])))
+        hashes, places, sizes = map(np.concatenate, zip(*found))
         yield pa.RecordBatch.from_arrays(
             [pa.array(hashes), owners, pa.array(places), pa.array(sizes)], ["hash", "id", "place", "size"])
 
