@@ -13,6 +13,9 @@ Each module holds one operator that takes DataFrames and returns one:
 * ``inner_product``   - exact nearest vectors by inner product.
 * ``neighbour_graph`` - approximate nearest vectors by cosine.
 * ``repeated_lines``  - removal of passages that occur more than once.
+* ``secrets``         - known formats of secrets, and strings too random to be words.
+* ``spelling``        - words grouped with their likely misspellings.
+* ``infilling``       - texts cut in three for learning to fill in the middle.
 
 ``queries`` applies them to the tables of a folder.
 """

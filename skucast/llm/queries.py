@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skucast.llm.html_text import extract_main_text
+from skucast.llm.infilling import fill_in_middle, restored
 from skucast.llm.inner_product import top_inner_products
 from skucast.llm.language_id import identify_language, train_language_model
 from skucast.llm.near_duplicates import near_duplicates
@@ -19,6 +20,7 @@ from skucast.llm.neighbour_graph import nearest_by_cosine
 from skucast.llm.packing import pack_documents
 from skucast.llm.piece_codec import decode_pieces, encode_pieces
 from skucast.llm.repeated_lines import drop_repeated_lines
+from skucast.llm.secrets import KINDS, find_secrets, spelled
 from skucast.llm.sharding import shuffle_into_shards
 from skucast.llm.token_counts import TokenTotals, count_tokens, inserted
 from skucast.session import new_run_dir
@@ -99,3 +101,19 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fiftieth embedding's five nearest others by cosine."""
     return nearest_by_cosine(read(spark, data_dir, "embeddings"), F.col("id") % 50 == 0, 5)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the known formats, their digest and the places of all."""
+    found = find_secrets(read(spark, data_dir, "documents").select("doc_id", "text"))
+    known = F.filter("secrets", lambda s: s["kind"] != KINDS[-1])
+    counts = [F.size(F.filter("secrets", lambda s: s["kind"] == F.lit(kind))).cast("long").alias(f"n_{kind}") for kind in KINDS[:-1]]
+    return found.select("doc_id", *counts, F.sha2(spelled(known), 256).alias("base_sha256"), spelled(F.col("secrets")).alias("spans"))
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut for filling in the middle, with digests of the output and of the text that it gives back."""
+    made = fill_in_middle(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
