@@ -22,6 +22,7 @@ CLASSES = 32
 _SHIFTS = [(0,) * GROUPS] + [
     tuple(int(g == up) - int(g == down) for g in range(GROUPS)) for up in range(GROUPS) for down in range(up + 1, GROUPS)
 ] + [tuple(int(g == up) for g in range(GROUPS)) for up in range(GROUPS)]
+_SWAPS = GROUPS * (GROUPS - 1) // 2
 
 
 def count_words(docs: DataFrame, text_col: str = "text", letters: str = "A-Za-zÀ-ÿ", least_length: int = 7,
@@ -54,9 +55,8 @@ def count_words(docs: DataFrame, text_col: str = "text", letters: str = "A-Za-z
     return each.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
 
 
-def _letters(words: pa.ChunkedArray | pa.Array) -> np.ndarray:
+def _letters(words: pa.StringArray) -> np.ndarray:
     """Code points of words of one length, a row for each word."""
-    words = pa.concat_arrays(words.chunks) if isinstance(words, pa.ChunkedArray) else words
     edges = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
     points = words.buffers()[2].to_pybytes()[edges[0] : edges[-1]].decode().encode("utf-32-le")
     return np.frombuffer(points, np.uint32).reshape(len(words), -1)
@@ -106,67 +106,61 @@ def _block(word: Column) -> Column:
     return F.array(*[F.size(F.filter(groups, F.lit(g).__eq__)) for g in range(GROUPS)])
 
 
-def _meetings(blocks: DataFrame, home_words: int, guest_words: int) -> DataFrame:
-    """For each block the homes that its words visit, with the number of parts that home and guests are dealt into.
-
-    ``blocks`` holds a row for each ``block`` with its number of words, ``n``.
-    """
-    shifts = F.array(*[F.array(*map(F.lit, shift)) for shift in _SHIFTS])
-    visits = blocks.select("block", "n", F.posexplode(shifts).alias("shift", "by")).select(
-        F.col("block").alias("guest"), "n", "shift", F.zip_with("block", "by", lambda x, y: x - y).alias("home"))
-    guests = visits.groupBy("home").agg(
-        F.ceil(F.sum("n") / guest_words).cast("int").alias("guest_parts"), F.collect_list(F.struct("guest", "shift")).alias("visits"))
-    # Homes without words have nobody to meet.
-    homes = blocks.select(F.col("block").alias("home"), F.ceil(F.col("n") / home_words).cast("int").alias("home_parts"))
-    met = guests.join(homes, "home").select("home", "home_parts", "guest_parts", F.explode("visits").alias("visit"))
-    return met.groupBy(F.col("visit.guest").alias("block")).agg(
-        F.collect_list(F.struct("home", "home_parts", "guest_parts", "visit.shift")).alias("meetings"))
-
-
 def _meet(table: pa.Table) -> pa.Table:
-    """Pairs among the words of one step; ``shift`` is -1 for those at home."""
-    shift, length = table["shift"].to_numpy(), table["length"].to_numpy()
-    home = table.filter(pa.array(shift < 0))
-    parts = []
-    if home.num_rows:
-        ours = _letters(home["word"])
-        for same_block, same_length in ((True, True), (False, True), (False, False)):
-            chosen = (shift >= 0) & ((shift == 0) == same_block) & ((length == ours.shape[1]) == same_length)
-            guests = table.filter(pa.array(chosen))
-            if not guests.num_rows:
-                continue
-            at, to = (pa.array(places) for places in one_edit_pairs(ours, _letters(guests["word"])))
-            here, there = home.take(at), guests.take(to)
-            parts.append([here["word"], there["word"], there["n"]])
-            if not same_block:  # words of one block meet twice, once at home and once as guests
-                parts.append([there["word"], here["word"], here["n"]])
-    columns = [pa.concat_arrays([c for part in parts for c in part[k].chunks]) if any(part[k].num_chunks for part in parts)
-               else pa.array([], kind) for k, kind in enumerate((pa.string(), pa.string(), pa.int64()))]
-    return pa.table(columns, ["word", "other", "other_n"])
-
-
-def near_words(words: DataFrame, home_words: int = 8_192, guest_words: int = 65_536) -> DataFrame:
+    """Pairs between the words at home, whose ``shift`` is -1, and the guests of one step."""
+    shift = table["shift"].to_numpy()
+    if shift.max() < 0 or shift.min() >= 0:  # a part may have got no words
+        return pa.table({"word": pa.array([], pa.string()), "other": pa.array([], pa.string()), "other_n": pa.array([], pa.int64())})
+
+    def of(rows: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        lists = table["words"].filter(pa.array(rows)).combine_chunks()
+        words = (pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists).flatten()
+        return words.field("word"), words.field("n")
+
+    words, counts = of(shift < 0)
+    ours, parts = _letters(words), []
+    for first, last in ((0, 0), (1, _SWAPS), (_SWAPS + 1, len(_SHIFTS))):  # own block, same length, one letter longer
+        chosen = (shift >= first) & (shift <= last)
+        if chosen.any():
+            others, other_counts = of(chosen)
+            at, to = map(pa.array, one_edit_pairs(ours, _letters(others)))
+            here, there = words.take(at), others.take(to)
+            parts.append((here, there, other_counts.take(to)))
+            if first:  # words of one block meet twice, once at home and once as guests
+                parts.append((there, here, counts.take(at)))
+    return pa.table([pa.concat_arrays(column) for column in zip(*parts)], ["word", "other", "other_n"])
+
+
+def near_words(words: DataFrame, part_words: int = 8192) -> DataFrame:
     """Both directions of all pairs of words that one edit parts: ``word``, ``other`` and ``other_n``.
 
     ``words`` holds different words and their counts, ``n``.  One edit changes the letter
-    counts of a block by at most one in and one out, so a word visits its own block and
-    the few next to it.  Where many words meet, homes and guests are dealt into parts
-    and every part of one meets every part of the other in a step of its own: no group
-    grows with the vocabulary and no pair is lost.
+    counts of a block by at most one in and one out, so a block visits itself and the
+    few next to it.  Blocks are dealt into parts of about ``part_words`` words, and each
+    step lets one part meet one part of every guest: no step grows with the
+    vocabulary and no pair is lost.
     """
     ship_package(words.sparkSession)
     placed = words.select("word", "n", _block(F.col("word")).alias("block"))
-    meetings = _meetings(placed.groupBy("block").agg(F.count("*").alias("n")), home_words, guest_words)
-    going = placed.join(meetings, "block").select("word", "n", "block", F.explode("meetings").alias("to")).select(
-        "word", "n", "to.*")
-    part = F.xxhash64("word")
-    guests = going.select("home", F.explode(F.sequence(F.lit(0), F.col("home_parts") - 1)).alias("home_part"),
-                          F.pmod(part, "guest_parts").cast("int").alias("guest_part"), "shift", "word", "n")
-    at_home = going.filter("shift = 0").select(
-        "home", F.pmod(part, "home_parts").cast("int").alias("home_part"),
-        F.explode(F.sequence(F.lit(0), F.col("guest_parts") - 1)).alias("guest_part"), F.lit(-1).alias("shift"), "word", "n")
-    return (guests.unionByName(at_home).withColumn("length", F.length("word"))
-            .groupBy("home", "home_part", "guest_part").applyInArrow(_meet, "word string, other string, other_n long"))
+    blocks = put_down(placed.groupBy("block").agg(F.ceil(F.count("*") / part_words).cast("int").alias("parts")).select(
+        "block", "parts", F.monotonically_increasing_id().alias("id")), "letter-blocks")
+    part = F.pmod(F.xxhash64("word"), "parts").cast("int")
+    packed = put_down(placed.join(blocks, "block").groupBy("id", part.alias("part")).agg(
+        F.collect_list(F.struct("word", "n")).alias("words")), "packed-words")
+
+    shifts = F.array(*[F.array(*map(F.lit, shift)) for shift in _SHIFTS])
+    guests = blocks.select(F.col("id").alias("guest"), F.col("parts").alias("guest_parts"), "block", F.posexplode(shifts).alias("shift", "by"))
+    visits = guests.withColumn("block", F.zip_with("block", "by", lambda x, y: x - y)).join(blocks, "block")
+    home_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("home_part")
+    guest_part = F.explode(F.sequence(F.lit(0), F.col("guest_parts") - 1)).alias("guest_part")
+    step = ["home", "home_part", "guest_part"]
+    coming = visits.select("guest", F.col("id").alias("home"), "shift", "guest_parts", home_part).select("*", guest_part).select(
+        *step, "shift", F.col("guest").alias("id"), F.col("guest_part").alias("part"))
+    waiting = visits.groupBy(F.col("id").alias("home"), "parts").agg(F.max("guest_parts").alias("guest_parts")).select(
+        "home", "guest_parts", home_part).select("*", guest_part).select(
+        *step, F.lit(-1).alias("shift"), F.col("home").alias("id"), F.col("home_part").alias("part"))
+    met = coming.unionByName(waiting).join(packed, ["id", "part"]).select(*step, "shift", "words")
+    return met.groupBy(*step).applyInArrow(_meet, "word string, other string, other_n long")
 
 
 def group_spellings(words: DataFrame, times: int = 10) -> DataFrame:

@@ -104,8 +104,9 @@ def test_spellings_equal_brute_force(spark):
     table = spark.createDataFrame(rows, "word string, n long, form string")
     assert {tuple(r) for r in group_spellings(table).collect()} == want
     # Blocks dealt into many parts lose no pair and repeat none.
-    pairs = near_words(spark.createDataFrame(list(words.items()), "word string, n long"), home_words=3, guest_words=5).collect()
-    assert sorted((r.word, r.other) for r in pairs) == sorted((w, v) for w in near for v in near[w])
+    for size in (1, 3):
+        pairs = near_words(spark.createDataFrame(list(words.items()), "word string, n long"), part_words=size).collect()
+        assert sorted((r.word, r.other) for r in pairs) == sorted((w, v) for w in near for v in near[w])
     assert group_spellings(table.limit(0)).count() == 0
 
 
