@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from skucast.session import new_run_dir
@@ -25,3 +29,25 @@ def put_down(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_run_dir(spark, name)}/table"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def hand_back() -> None:
+    """Return a Python worker's free memory to the machine.
+
+    Workers outlive their tasks and by default keep what texts once needed, which
+    an executor's other workers then lack.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
+def tidy(step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``step`` for ``mapInArrow``, with its memory handed back when a task ends."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        hand_back()
+
+    return run

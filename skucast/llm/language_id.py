@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skucast.llm.common import free_name
+from skucast.llm.common import free_name, hand_back
 from skucast.session import ship_package
 
 BUCKETS = 1 << 15
@@ -143,6 +143,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
             best = int(odds.argmax())
             found.append({"lang": model.languages[best], "score": float(odds[best]),
                           "accepted": bool(odds[best] >= model.reject_below)})
+        hand_back()
         return pa.array(found, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())]))
 
     docs = docs.drop("lang_pred", "score", "accepted")

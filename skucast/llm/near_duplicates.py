@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skucast.llm.common import put_down
+from skucast.llm.common import hand_back, put_down, tidy
 from skucast.llm.components import connected_components
 from skucast.session import ship_package
 
@@ -133,7 +133,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ship_package(spark)
     rows = rows_per_band(threshold)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = put_down(source.mapInArrow(lambda it: _sign(it, words, rows),
+    signed = put_down(source.mapInArrow(tidy(lambda it: _sign(it, words, rows)),
                                         "id long, n_shingles long, fingerprint binary, bands array<long>"), "signatures")
     usable = signed.filter("id is not null and fingerprint is not null")
     classes = put_down(usable.groupBy("fingerprint").agg(F.min("id").alias("first"), F.max("n_shingles").alias("size")),
@@ -184,6 +184,7 @@ def _block_links(source: DataFrame, classes: DataFrame, candidates: DataFrame, w
         sets = [shingles(t, words) for t in frame["text"]]
         full = [k for k, s in enumerate(sets) if len(s)]
         found = confirmed_links(frame["id"].to_numpy()[full], [sets[k] for k in full], threshold) if len(full) > 1 else []
+        hand_back()
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return texts.groupBy("task").applyInPandas(link, "a long, b long")

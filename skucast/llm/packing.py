@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skucast.llm.common import put_down
+from skucast.llm.common import put_down, tidy
 from skucast.llm.word_tokens import encoder_of, share_tokenizer
 from skucast.session import materialize, ship_package
 
@@ -118,7 +118,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids binary, bin long, offset long, fill long"
     pieces = put_down(source.mapInArrow(
-        lambda it: _tokenize_and_fit(it, definition, capacity, end_id, window_tokens, cached_words), schema), "pieces")
+        tidy(lambda it: _tokenize_and_fit(it, definition, capacity, end_id, window_tokens, cached_words)), schema), "pieces")
 
     done = int(capacity * nearly_full)
     left = pieces.filter((F.col("fill") < done) & (F.col("offset") == 0)).select("bin", "fill")

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skucast.llm.common import free_name, put_down
+from skucast.llm.common import free_name, put_down, tidy
 from skucast.session import ship_package
 
 WINDOW = 3
@@ -125,7 +125,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     source = docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.struct(F.col(id_col).alias("id"), text_key.alias("key")).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    windows = put_down(source.mapInArrow(_windows, f"hash long, id {kind}, place int, size int"), "line-windows")
+    windows = put_down(source.mapInArrow(tidy(_windows), f"hash long, id {kind}, place int, size int"), "line-windows")
 
     spot = F.struct("id", "place")
     repeated = windows.groupBy("hash").agg(F.min(spot).alias("first"), F.max(spot).alias("last")).filter("first <> last")
