@@ -19,8 +19,19 @@ from skucast.llm.queries import tokenizer_file
 from skucast.llm.repeated_lines import drop_repeated_lines
 
 
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Spark hand whole texts to Python in batches of ``rows`` at most, so that four stages fit in one executor's memory.
+
+    This setting of the session stays in force.  No result depends on it.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no known language: without a letter, or rejected by the classifier."""
+    short_batches(spark)
     model = train_language_model(docs)
     return identify_language(docs, model).filter("accepted").select(*docs.columns)
 
@@ -30,6 +41,7 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Documents that had text and have none left go: all of it stands elsewhere.
     """
+    short_batches(spark)
     changed = drop_repeated_lines(docs)
     changed = changed.filter((F.col("n_removed") == 0) | (F.length(F.trim("text")) > 0)).select(*docs.columns)
     if "n_chars" in docs.columns:
@@ -44,6 +56,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Of different texts one is compared under the id, the others under a large
     number made from id and text.
     """
+    short_batches(spark)
     own, kept, shared, least = (free_name(docs, n) for n in ("own_id", "kept_id", "shared_id", "least_text"))
     text = F.xxhash64("text")
     several = docs.groupBy(F.col("doc_id").alias(shared)).agg(F.min(text).alias(least), F.max(text).alias("most")).filter(
@@ -61,6 +74,7 @@ def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Workers of earlier stages may still hold memory, so this one remembers fewer words.
     """
+    short_batches(spark)
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), cached_words=200_000)
 
 
