@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skucast.config import BOOTSTRAP_MODEL
@@ -260,3 +260,29 @@ def forecast_display(weekly: DataFrame, latest: DataFrame, labels: DataFrame, de
         "train_end_week",
         period.alias("period"),
     )
+
+
+def stockout_outlook(stock: DataFrame, latest: DataFrame, winners: DataFrame, fallback_model: str) -> DataFrame:
+    """The week in which each SKU's stock runs out under its forecast, and the units missing by the end.
+
+    ``stock`` holds ``sku`` and ``inventory_qty``.  A SKU follows its selected model if
+    that has a forecast for it, else the fallback; SKUs with neither are left out.
+    Stock runs out in the first week whose demand so far is more than the stock.
+    """
+    known = latest.join(winners.select("sku", "selected_model"), "sku", "left")
+    wanted = F.coalesce(F.col("model_name") == F.col("selected_model"), F.lit(False))
+    by_sku = Window.partitionBy("sku")
+    followed = known.filter(wanted | (F.col("model_name") == fallback_model)).withColumn("_has", F.max(wanted).over(by_sku)).filter(
+        F.when(F.col("_has"), wanted).otherwise(F.col("model_name") == fallback_model))
+    so_far = F.round(F.sum("forecast_value").over(by_sku.orderBy("forecast_week_start")), 3)
+    weeks = followed.select("sku", "model_name", "forecast_week_start", "forecast_value", so_far.alias("_so_far"))
+    short = F.col("_so_far") > F.col("inventory_qty")
+    total = F.sum("forecast_value")
+    return weeks.join(stock.select("sku", "inventory_qty"), "sku").groupBy("sku", "inventory_qty").agg(
+        F.first("model_name").alias("selected_model"),
+        total.alias("demand_total"),
+        F.min(F.when(short, F.col("forecast_week_start"))).alias("stockout_week"),
+        # Demand so far never falls, as forecasts are not negative, so the other weeks all come before.
+        F.count_if(~short).alias("weeks_covered"),
+        F.greatest(total - F.greatest(F.col("inventory_qty"), F.lit(0)), F.lit(0.0)).alias("shortfall"),
+    )

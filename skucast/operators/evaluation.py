@@ -107,6 +107,20 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def accuracy_by_lead(scored: DataFrame) -> DataFrame:
+    """Per model and weeks of lead, how near the forecasts of all run dates came to what was sold."""
+    lead = (F.datediff("week_start", "train_end_week") / 7).cast("long")
+    rows = F.count(F.lit(1))
+    return scored.groupBy("model_name", lead.alias("lead_weeks")).agg(
+        F.count_distinct("forecast_run_date").alias("n_vintages"),
+        rows.alias("n_scored"),
+        F.try_divide(F.sum("abs_err"), F.sum("actual")).alias("wape"),
+        F.try_divide(F.sum("err"), F.sum("actual")).alias("bias"),
+        (F.count_if("is_extreme_week") / rows).alias("extreme_week_rate"),
+        (F.count_if("in_interval") / rows).alias("coverage_rate"),
+    )
+
+
 def rank_leaders(evaluation: DataFrame, min_scored_weeks: int = 6, by: Sequence[str] = ()) -> DataFrame:
     """Per SKU, the first candidate by extremes, total error, WAPE (nulls first), then model."""
     cand = evaluation.filter((F.col("n_weeks_scored") >= min_scored_weeks) & (F.col("total_actual") > 0))

@@ -74,6 +74,49 @@ def forecast_naive(
     )
 
 
+def production_vintages(forecasts: DataFrame) -> DataFrame:
+    """Rows forecast from all weeks complete on their run date, exact repeats once.
+
+    Vintages trained up to an earlier week are backtests; they drop out.
+    """
+    last_week = F.date_sub(F.trunc("forecast_run_date", "week"), 7)
+    return forecasts.filter(F.col("train_end_week") == last_week).distinct()
+
+
+def judged_forecasts(landed: DataFrame, horizon_weeks: int = 10, confidence: float = 0.9) -> DataFrame:
+    """Every different row of ``landed`` with ``n_copies`` and the ``reason`` to set its forecast aside, null if it is sound.
+
+    A forecast is all rows of one model, run date and SKU, and is judged as a whole.
+    Reasons, the first that holds: ``train_end_week`` (missing, several or no Monday),
+    ``weeks`` (not exactly one row for each week of the horizon), ``confidence_level``,
+    ``not_finite`` (a missing, infinite or undefined number) and ``bounds`` (negative, or
+    the value lies outside them).
+    """
+    keys = ["model_name", "forecast_run_date", "sku"]
+    rows = landed.groupBy(*landed.columns).agg(F.count("*").alias("n_copies"))
+    end, week = F.col("train_end_week"), F.col("forecast_week_start")
+    lower, value, upper = (F.col(c) for c in ("lower_bound", "forecast_value", "upper_bound"))
+    ahead = F.datediff(week, end)
+
+    def all_rows(holds):
+        return F.bool_and(F.coalesce(holds, F.lit(False)))
+
+    finite = [c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")) for c in (lower, value, upper)]
+    judged = rows.groupBy(*keys).agg(
+        (all_rows(F.dayofweek(end) == 2) & (F.min(end) == F.max(end))).alias("_one_end"),
+        (all_rows((ahead % 7 == 0) & ahead.between(7, 7 * horizon_weeks)) & (F.count("*") == horizon_weeks)
+         & (F.count_distinct(week) == horizon_weeks)).alias("_weeks"),
+        all_rows(F.col("confidence_level") == confidence).alias("_confidence"),
+        all_rows(finite[0] & finite[1] & finite[2]).alias("_finite"),
+        all_rows((lower >= 0) & (lower <= value) & (value <= upper)).alias("_bounds"),
+    )
+    reason = (F.when(~F.coalesce("_one_end", F.lit(False)), "train_end_week").when(~F.col("_weeks"), "weeks")
+              .when(~F.col("_confidence"), "confidence_level").when(~F.col("_finite"), "not_finite").when(~F.col("_bounds"), "bounds"))
+    judged = judged.select(*[F.col(k).alias(f"_{k}") for k in keys], reason.alias("reason"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return rows.join(judged, same[0] & same[1] & same[2]).select(*landed.columns, "n_copies", "reason")
+
+
 def union_forecasts(*forecasts: DataFrame) -> DataFrame:
     """Stack forecast sets by column name, keeping repeats."""
     parts = [f for f in forecasts if f is not None]

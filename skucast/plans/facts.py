@@ -200,7 +200,11 @@ def quality_report(daily: DataFrame, weekly: DataFrame, stockouts: DataFrame, la
 
 
 class DataTestFailure(RuntimeError):
-    """A blocking data test failed; later writes of the run are skipped."""
+    """A blocking data test failed; later writes of the run are skipped.  ``failures`` names the tests."""
+
+    def __init__(self, failures: list[tuple]):
+        super().__init__(f"blocking data tests failed: {failures}")
+        self.failures = failures
 
 
 class FactsBuild:

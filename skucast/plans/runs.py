@@ -35,7 +35,7 @@ def sound(df: DataFrame, name: str, by: tuple = ()) -> DataFrame:
         checks["accepted_values"] = Q.check_accepted_values(df, "sales_category", list(E.SALES_CATEGORIES.values()))
     failures = [(check, name) for check, found in checks.items() if not found.isEmpty()]
     if failures:
-        raise DataTestFailure(f"blocking data tests failed: {failures}")
+        raise DataTestFailure(failures)
     return df
 
 
@@ -58,7 +58,7 @@ def run_stored_evaluation(
     build = run_facts_build(facts, f"{warehouse}/facts")
     failures = build.blocking_failures()
     if failures:
-        raise DataTestFailure(f"blocking data tests failed: {failures}")
+        raise DataTestFailure(failures)
     weekly, labels = build.weekly, build.labels
     vintages_path = f"{warehouse}/forecast_vintages"
     write_vintage(naive_vintage(weekly, s, s.holdout_weeks, s.as_of), vintages_path)
@@ -117,7 +117,7 @@ def run_production(spark: SparkSession, data_dir: str, warehouse: str,
     build = run_facts_build(facts, f"{warehouse}/facts")
     failures = build.blocking_failures()
     if failures:
-        raise DataTestFailure(f"blocking data tests failed: {failures}")
+        raise DataTestFailure(failures)
     weekly, daily, labels = build.weekly, build.daily, build.labels
     vintages_path = f"{warehouse}/forecast_vintages"
     write_vintage(naive_vintage(weekly, s, 0, s.as_of), vintages_path)
@@ -148,7 +148,7 @@ def run_holdout_sweep(spark: SparkSession, data_dir: str, warehouse: str,
     build = run_facts_build(facts, f"{warehouse}/facts")
     failures = build.blocking_failures()
     if failures:
-        raise DataTestFailure(f"blocking data tests failed: {failures}")
+        raise DataTestFailure(failures)
     weekly, labels = build.weekly, build.labels
     by = ("holdout_weeks",)
     hs = spark.createDataFrame([(int(h),) for h in holdouts], "holdout_weeks long")
