@@ -104,11 +104,12 @@ def parse_stock_logs(lines: DataFrame) -> DataFrame:
 
 def merge_stock_logs(parsed: DataFrame) -> DataFrame:
     """One worst-case row per SKU and day: minimum quantity (half-even to a whole
-    number), minimum cover, first non-null labels in file order."""
+    number), minimum cover, first non-null labels in file order.  Missing quantities
+    and those that no long can hold count for nothing."""
     sku = F.col("sku")
     usable = parsed.filter(
         F.col("snapshot_date").isNotNull()
-        & F.col("inventory_qty").isNotNull()
+        & F.col("inventory_qty").between(-9.2e18, 9.2e18)
         & sku.isNotNull()
         & (sku != "")
         & ~F.lower(sku).isin("none", "nan")

@@ -135,3 +135,13 @@ def test_wide_headers_and_words_that_look_like_numbers(spark):
     assert [r.inventory_qty for r in parsed.orderBy("line_no").collect()] == [7.0, None, None, -1.5, 10.0, None]
     merged = merge_stock_logs(parsed).orderBy("sku").collect()
     assert [(r.sku, r.inventory_qty, r.stock_in_days) for r in merged] == [("S0", 7, 3.0), ("S3", -2, 3.0), ("S4", 10, 3.0)]
+
+
+def test_quantities_that_no_long_can_hold_count_for_nothing(spark):
+    # Made-up readings of one day.
+    day = dt.date(2025, 1, 6)
+    rows = [("a", day, None, None, q, None, "liquids", "f.csv", n) for n, q in enumerate([1e30, -1e30, 7.0, float("nan"), None])]
+    rows += [("b", day, None, None, 1e30, None, "liquids", "f.csv", 9)]
+    parsed = spark.createDataFrame(rows, "sku string, snapshot_date date, product_title string, sku_status string, inventory_qty double, "
+                                         "stock_in_days double, layout string, file_name string, line_no long")
+    assert [(r.sku, r.inventory_qty) for r in merge_stock_logs(parsed).collect()] == [("a", 7)]
