@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skucast.config import NAIVE_MODEL
@@ -117,6 +117,38 @@ def judged_forecasts(landed: DataFrame, horizon_weeks: int = 10, confidence: flo
     return rows.join(judged, same[0] & same[1] & same[2]).select(*landed.columns, "n_copies", "reason")
 
 
+def forecast_revisions(vintages: DataFrame) -> DataFrame:
+    """Why each SKU's forecast total moved since the same model's run before.
+
+    Weeks that only the newer run covers entered, weeks that only the older one
+    covers left, and in the weeks of both the forecast was revised.  Every row
+    counts twice, for its own run and as the past of the next one, so runs are
+    compared in one aggregation.  A model's first run has nothing to compare.
+    """
+    runs = vintages.select("model_name", "forecast_run_date").distinct()
+    by_model = Window.partitionBy("model_name").orderBy("forecast_run_date")
+    runs = runs.select(F.col("model_name").alias("_model"), F.col("forecast_run_date").alias("_run"),
+                       F.lag("forecast_run_date").over(by_model).alias("_before"), F.lead("forecast_run_date").over(by_model).alias("_next"))
+    own = F.struct(F.col("_run").alias("forecast_run_date"), F.col("_before").alias("previous_run_date"), F.lit(True).alias("now"))
+    past = F.struct(F.col("_next").alias("forecast_run_date"), F.col("_run").alias("previous_run_date"), F.lit(False).alias("now"))
+    sides = vintages.join(runs, F.col("model_name").eqNullSafe(F.col("_model")) & (F.col("forecast_run_date") == F.col("_run"))).select(
+        "model_name", "sku", "forecast_week_start", F.coalesce("forecast_value", F.lit(0.0)).alias("units"), F.explode(F.array(own, past)).alias("side"),
+    ).select("*", "side.*").filter("forecast_run_date is not null and previous_run_date is not null")
+    keys = ["model_name", "forecast_run_date", "sku", "previous_run_date"]
+    weeks = sides.groupBy(*keys, "forecast_week_start").agg(
+        F.sum(F.when(F.col("now"), F.col("units"))).alias("new"), F.sum(F.when(~F.col("now"), F.col("units"))).alias("old"))
+    new, old = F.col("new"), F.col("old")
+
+    def total(units: Column) -> Column:
+        return F.round(F.coalesce(F.sum(units), F.lit(0.0)), 6)
+
+    return weeks.groupBy(*keys).agg(
+        total(old).alias("total_before"), total(new).alias("total_now"),
+        total(F.when(old.isNull(), new)).alias("entered_units"), total(F.when(new.isNull(), old)).alias("left_units"),
+        total(new - old).alias("revised_units"),
+        F.when(F.count(old) == 0, "added").when(F.count(new) == 0, "dropped").otherwise("kept").alias("status"))
+
+
 def union_forecasts(*forecasts: DataFrame) -> DataFrame:
     """Stack forecast sets by column name, keeping repeats."""
     parts = [f for f in forecasts if f is not None]

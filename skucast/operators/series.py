@@ -9,7 +9,7 @@ per-SKU aggregates and joins on ``sku`` reuse one hash partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skucast.functions.columns import round_half_up, week_start
@@ -102,6 +102,14 @@ def flag_days(daily: DataFrame, stockouts: DataFrame, launch_weeks: int = 12) ->
     )
 
 
+def past_averages(in_stock: Column) -> tuple[Column, Column]:
+    """Mean raw units of the 28 and of the 56 days before, over the days on which ``in_stock`` holds (0 when there are none)."""
+    order = Window.partitionBy("sku").orderBy(F.unix_date("sales_date"))
+    units = F.when(in_stock, F.col("net_qty_raw"))
+    a28, a56 = (F.coalesce(F.avg(units).over(order.rangeBetween(-days, -1)), F.lit(0.0)) for days in (28, 56))
+    return a28, a56
+
+
 def impute_censored(daily: DataFrame) -> DataFrame:
     """Reconstruct demand on post-launch stock-out days.
 
@@ -110,10 +118,7 @@ def impute_censored(daily: DataFrame) -> DataFrame:
     frames share one ordering, so Spark evaluates them in a single Window
     node; imputed values never feed later days.
     """
-    order = Window.partitionBy("sku").orderBy(F.unix_date("sales_date"))
-    in_stock = F.when(~F.col("is_low_stock"), F.col("net_qty_raw"))
-    a28 = F.coalesce(F.avg(in_stock).over(order.rangeBetween(-28, -1)), F.lit(0.0))
-    a56 = F.coalesce(F.avg(in_stock).over(order.rangeBetween(-56, -1)), F.lit(0.0))
+    a28, a56 = past_averages(~F.col("is_low_stock"))
     raw = F.col("net_qty_raw").cast("double")
     return daily.select(
         "sku",
@@ -138,7 +143,8 @@ def weekly_rollup(daily: DataFrame) -> DataFrame:
     return weeks.filter(F.col("_days") == 7).drop("_days")
 
 
-def _reference_weeks(weekly: DataFrame, skip_weeks: int, max_low_stock_days: int) -> DataFrame:
+def reference_weeks(weekly: DataFrame, skip_weeks: int, max_low_stock_days: int) -> DataFrame:
+    """Add ``_is_ref``: after the SKU's first ``skip_weeks`` weeks and mostly in stock."""
     by_week = Window.partitionBy("sku").orderBy("week_start")
     return weekly.withColumn(
         "_is_ref",
@@ -156,7 +162,7 @@ def reference_quantile(
     gives null (no ceiling).  Both windows cluster on ``sku``, so this adds
     sorts but no shuffle on top of the weekly partitioning.
     """
-    ref = _reference_weeks(weekly, skip_weeks, max_low_stock_days)
+    ref = reference_weeks(weekly, skip_weeks, max_low_stock_days)
     grp = Window.partitionBy("sku", "_is_ref")
     ranked = ref.withColumn(
         "_r", F.row_number().over(grp.orderBy("net_qty_unconstrained"))
@@ -181,7 +187,7 @@ def approx_reference_quantile(
     ``percentile_approx`` aggregates partially on each map task, so it never
     sorts a group; its rank error is at most n / accuracy.
     """
-    ref = _reference_weeks(weekly, skip_weeks, max_low_stock_days)
+    ref = reference_weeks(weekly, skip_weeks, max_low_stock_days)
     picked = ref.groupBy("sku").agg(
         F.percentile_approx(
             F.when(F.col("_is_ref"), F.col("net_qty_unconstrained")), 0.75, accuracy

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skucast.functions.columns import alias_sku
+from skucast.operators import audits as A
 from skucast.operators import reports as R
 from skucast.plans.facts import SalesFacts
 from skucast.plans.forecasts import StoredForecastRuns, StoredSweep
@@ -56,3 +59,25 @@ def demand_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every raw order line went, by rule."""
     f = SalesFacts(spark, data_dir)
     return R.demand_reconciliation(f.source("order_line_items"), f.normalized_lines, f.labels, f.rules)
+
+
+def unrecorded_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely stock-outs on days without a stock record, and the demand they hide."""
+    f = SalesFacts(spark, data_dir)
+    recorded = f.source("stock_metrics").select(alias_sku(F.col("sku"), f.rules).alias("sku"), F.col("snapshot_date").alias("sales_date"))
+    return A.unrecorded_stockouts(f.daily_table, recorded)
+
+
+def imputation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the stock-out reconstruction on hidden weeks whose sales are known."""
+    f = SalesFacts(spark, data_dir)
+    return A.imputation_accuracy(f.daily_table, f.labels_table)
+
+
+def spike_ceiling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ceilings on the median, p75 or largest week remove, and the forecast error under each."""
+    f = SalesFacts(spark, data_dir)
+    s = f.settings
+    return A.spike_ceiling_comparison(
+        f.complete_weeks, s.holdout_weeks, s.min_history_weeks, s.winsor_ref_exclude_weeks, s.scoring_max_low_stock_days,
+        s.input_winsor_multiple, s.naive_window_weeks)
