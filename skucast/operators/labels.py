@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skucast.config import BusinessRules
@@ -41,6 +41,11 @@ def sku_description(title, variant):
     return F.when(v.isNull() | (v == ""), t).otherwise(F.concat(t, F.lit("_"), v))
 
 
+def label_line() -> Column:
+    """What a label is made from; a SKU's greatest is in use."""
+    return F.struct("order_date", "last_updated_at", "product_title", "sku_variant_title")
+
+
 def sku_labels(clean_lines: DataFrame, keys: DataFrame) -> DataFrame:
     """One label per SKU from its latest cleaned line.
 
@@ -50,7 +55,7 @@ def sku_labels(clean_lines: DataFrame, keys: DataFrame) -> DataFrame:
     SKU holding a third of all lines is reduced map-side.
     """
     latest = clean_lines.groupBy("sku").agg(
-        F.max(F.struct("order_date", "last_updated_at", "product_title", "sku_variant_title")).alias("_l")
+        F.max(label_line()).alias("_l")
     )
     labels = latest.select(
         "sku",

@@ -25,42 +25,59 @@ _TIE_COLUMNS = [
 ]
 
 
-def latest_line_versions(raw: DataFrame) -> DataFrame:
-    """One row per ``line_item_id``: the latest ``last_updated_at``, then the smaller
-    ``net_qty`` (nulls last).
+def _version() -> Column:
+    """A line's content, led by what ranks its versions: the greatest is current.
 
-    Implemented as ``max`` over a struct whose first fields are the ranking
-    keys, so Spark aggregates partially before the shuffle on the line id.
     ``bitwise_not`` turns "smaller quantity first" into "larger wins" without
     overflow, and maps a null quantity to null, the lowest struct field value.
     """
-    version = F.struct(
+    return F.struct(
         F.col("last_updated_at").alias("last_updated_at"),
         F.bitwise_not(F.col("net_qty")).alias("_qty_rank"),
         *[F.col(c).alias(c) for c in _TIE_COLUMNS],
     )
-    best = raw.groupBy("line_item_id").agg(F.max(version).alias("_v"))
+
+
+def latest_line_versions(raw: DataFrame) -> DataFrame:
+    """One row per ``line_item_id``: the latest ``last_updated_at``, then the smaller
+    ``net_qty`` (nulls last).
+
+    Implemented as ``max`` over a struct whose first fields are the ranking
+    keys, so Spark aggregates partially before the shuffle on the line id.
+    """
+    best = raw.groupBy("line_item_id").agg(F.max(_version()).alias("_v"))
     return best.select(
         "line_item_id",
         *[F.col(f"_v.{c}").alias(c) for c in ORDER_LINE_COLUMNS if c != "line_item_id"],
     ).select(*ORDER_LINE_COLUMNS)
 
 
+def line_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What ``arrived`` changes about the ``stored`` lines: content that no longer holds with ``sign`` -1, new content with 1.
+
+    Lines that arrive again unchanged, or older than stored, give no row.
+    """
+    columns = ORDER_LINE_COLUMNS
+    rows = stored.select(*columns, F.lit(False).alias("_new")).unionByName(arrived.select(*columns, F.lit(True).alias("_new")))
+    lines = rows.groupBy("line_item_id").agg(F.max(F.when(~F.col("_new"), _version())).alias("before"), F.max(_version()).alias("after"))
+    sides = F.array(*[F.struct(F.lit(sign).alias("sign"), F.col(side).alias("_v")) for sign, side in ((-1, "before"), (1, "after"))])
+    changed = lines.filter(~F.col("before").eqNullSafe(F.col("after"))).select("line_item_id", F.inline(sides)).filter("_v is not null")
+    return changed.select("line_item_id", *[F.col(f"_v.{c}").alias(c) for c in columns if c != "line_item_id"], "sign")
+
+
+def rename_lines(lines: DataFrame, rules: BusinessRules) -> DataFrame:
+    """Rewrite renumbered SKU prefixes and rename title phrases; other columns stay."""
+    return lines.withColumns({
+        "sku": alias_sku(F.col("sku"), rules),
+        "product_title": rename_phrases(F.col("product_title"), rules),
+        "sku_variant_title": rename_phrases(F.col("sku_variant_title"), rules),
+        "unit_price": F.col("unit_price").cast("decimal(38,9)"),
+    })
+
+
 def normalize_orders(raw: DataFrame, rules: BusinessRules) -> DataFrame:
     """Collapse re-deliveries, rewrite renumbered SKU prefixes and rename title phrases."""
-    lines = latest_line_versions(raw)
-    return lines.select(
-        "line_item_id",
-        "order_date",
-        alias_sku(F.col("sku"), rules).alias("sku"),
-        rename_phrases(F.col("product_title"), rules).alias("product_title"),
-        rename_phrases(F.col("sku_variant_title"), rules).alias("sku_variant_title"),
-        "customer_name",
-        "net_qty",
-        F.col("unit_price").cast("decimal(38,9)").alias("unit_price"),
-        "cancel_at",
-        "last_updated_at",
-    )
+    return rename_lines(latest_line_versions(raw), rules)
 
 
 def global_exclusion_reasons(rules: BusinessRules) -> dict[str, Column]:

@@ -254,7 +254,7 @@ def run_facts_build(facts: SalesFacts, out_dir: str) -> FactsBuild:
     write_table(facts.daily, f"{out.out_dir}/daily_facts", ["sku", "sales_date"])
     write_table(facts.stockouts, f"{out.out_dir}/stockouts", ["sku", "inventory_date"])
     daily = out.daily
-    weekly = _weekly_from_daily(daily, facts.settings)
+    weekly = weekly_from_daily(daily, facts.settings)
     write_table(weekly, f"{out.out_dir}/weekly_facts", ["sku", "week_start"])
     report = quality_report(out.daily, out.weekly, out.table("stockouts"), out.labels)
     write_table(report.coalesce(1), f"{out.out_dir}/data_tests")
@@ -264,7 +264,8 @@ def run_facts_build(facts: SalesFacts, out_dir: str) -> FactsBuild:
     return out
 
 
-def _weekly_from_daily(daily: DataFrame, s: ForecastSettings) -> DataFrame:
+def weekly_from_daily(daily: DataFrame, s: ForecastSettings) -> DataFrame:
+    """Weekly facts from daily ones: rolled up, capped and flagged."""
     weeks = S.weekly_rollup(daily)
     refs = S.reference_quantile(weeks, s.winsor_ref_exclude_weeks, s.scoring_max_low_stock_days,
                                 s.input_winsor_multiple)
@@ -369,7 +370,7 @@ def weekly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winsorized weeks with history and activity eligibility flags."""
     f = SalesFacts(spark, data_dir)
     daily = _stored(f.daily, "daily_facts", ["sku", "sales_date"])
-    return _stored(_weekly_from_daily(daily, f.settings), "weekly_facts", ["sku", "week_start"])
+    return _stored(weekly_from_daily(daily, f.settings), "weekly_facts", ["sku", "week_start"])
 
 
 def cap_units_removed(spark: SparkSession, data_dir: str) -> DataFrame:
