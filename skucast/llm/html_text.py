@@ -17,6 +17,8 @@ from skucast.llm.labelled_pages import labelled_pages
 from skucast.session import ship_package
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that part words without ending a block.
+SPACED = frozenset("br td th".split())
 #: Elements whose content is never shown as text.
 HIDDEN = frozenset("head title script style template noscript iframe object svg canvas select textarea".split())
 #: Elements that begin and end a block of text.
@@ -45,24 +47,21 @@ class Page(HTMLParser):
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
         self.open, self.hidden, self.block = [0], 0, 0
+        self.open_at: dict[str, list[int]] = defaultdict(list)  # for each tag, where its open elements stand
         self.feed(self.html)
         self.close()
 
     def _end(self, depth: int) -> None:
         for node in self.open[depth:]:
+            self.open_at[self.tags[node]].pop()
             self.hidden -= self.tags[node] in HIDDEN
             self.block += self.tags[node] in BLOCKS
         del self.open[depth:]
 
     def _depth(self, names: frozenset | set, stop: frozenset | set = frozenset()) -> int:
         """Where the innermost open element with one of ``names`` stands, 0 if none is inside ``stop``."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.tags[self.open[depth]]
-            if tag in names:
-                return depth
-            if tag in stop:
-                return 0
-        return 0
+        inner, border = (max((self.open_at[tag][-1] for tag in tags if self.open_at.get(tag)), default=0) for tags in (names, stop))
+        return inner if inner > border else 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in SIBLINGS:
@@ -75,12 +74,14 @@ class Page(HTMLParser):
         if depth:
             self._end(depth)
         self.block += tag in BLOCKS
-        if tag in VOID:
+        if tag in SPACED:
             self.handle_data(" ")
+        if tag in VOID:
             return
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.attributes.append(dict(attrs))
+        self.open_at[tag].append(len(self.open))
         self.open.append(len(self.tags) - 1)
         self.hidden += tag in HIDDEN
 
@@ -96,7 +97,7 @@ class Page(HTMLParser):
             self.texts.append((self.open[-1], self.block, data))
 
     def features(self) -> list[list[str]]:
-        """What the model sees of each element: tag, name words, length and share of links."""
+        """What the model sees of each element: tag, the tag around it, name words, length and share of links."""
         own, linked, size = [0] * len(self.tags), [0] * len(self.tags), [0] * len(self.tags)
         for node, _, text in self.texts:
             own[node] += len(text.strip())
@@ -110,7 +111,8 @@ class Page(HTMLParser):
         for node, tag in enumerate(self.tags):
             names = " ".join(str(self.attributes[node].get(k) or "") for k in ("class", "id", "role", "itemprop", "aria-label"))
             share = linked[node] / size[node] if size[node] else 0
-            found.append([f"<{tag}>", f"length {min(size[node], 255).bit_length() // 2}", f"links {round(share * 3)}",
+            inside = self.tags[self.parents[node]] if node else ""
+            found.append([f"<{tag}>", f"<{inside}><{tag}>", f"length {min(size[node], 255).bit_length() // 2}", f"links {round(share * 3)}",
                           *{f".{w}" for w in _WORDS.findall(re.sub("([a-z])([A-Z])", r"\1 \2", names).lower())}])
         return found
 
@@ -119,15 +121,16 @@ class Page(HTMLParser):
 class ContentModel:
     """Log potentials: one for each feature of a content node, and two by two for a parent and its child.
 
-    ``links[kind][parent][child]``; kind is 1 if the child is a container that
-    may differ from what surrounds it.
+    ``links[kind][parent][child]``; the kind is that of the child: a part of a page
+    may well differ from what surrounds it, a list seldom, a paragraph hardly ever.
     """
 
     weights: dict[str, float]
     links: list[list[list[float]]]
 
 
-_CONTAINERS = frozenset("body main article section div aside nav header footer form ul ol table figure blockquote".split())
+#: Kinds of elements by how readily they differ from what surrounds them; all others are kind 0.
+_KINDS = dict.fromkeys("body main article section div aside nav header footer form".split(), 1) | dict.fromkeys("ul ol table figure blockquote".split(), 2)
 
 
 def marginals(page: Page, features: list[list[str]], model: ContentModel) -> tuple[list[float], list[list[float]]]:
@@ -139,7 +142,7 @@ def marginals(page: Page, features: list[list[str]], model: ContentModel) -> tup
     n, parents = len(page.tags), page.parents
     unary = [math.exp(max(-30.0, min(30.0, sum(model.weights.get(f, 0.0) for f in fs)))) for fs in features]
     tables = [[[math.exp(x) for x in row] for row in kind] for kind in model.links]
-    table = [tables[tag in _CONTAINERS] for tag in page.tags]
+    table = [tables[_KINDS.get(tag, 0)] for tag in page.tags]
     up, below = [1.0] * n, unary[:]  # below: a node's own odds times what its children say
     for node in range(n - 1, 0, -1):
         (a, b), (c, d) = table[node]
@@ -168,7 +171,7 @@ def train(pages: list[str], passes: int = 60, rate: float = 0.3, decay: float =
         for node in range(1, len(truth)):
             truth[node] = int(page.attributes[node].get("data-main", truth[page.parents[node]]))
         examples.append((page, page.features(), truth))
-    weights, links = defaultdict(float), [[[0.0, 0.0], [0.0, 0.0]] for _ in range(2)]
+    weights, links = defaultdict(float), [[[0.0, 0.0], [0.0, 0.0]] for _ in range(3)]
     for turn in range(passes):
         step = rate / (1 + turn / 20)
         for page, features, truth in examples:
@@ -179,7 +182,7 @@ def train(pages: list[str], passes: int = 60, rate: float = 0.3, decay: float =
                     for f in features[node]:
                         weights[f] += step * (gap - decay * weights[f])
                 if node:
-                    kind = links[page.tags[node] in _CONTAINERS]
+                    kind = links[_KINDS.get(page.tags[node], 0)]
                     for cell in range(4):
                         seen = cell == 2 * truth[page.parents[node]] + truth[node]
                         kind[cell // 2][cell % 2] += 0.1 * step * (seen - joint[node][cell])

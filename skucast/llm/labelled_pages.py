@@ -7,6 +7,7 @@ An element with ``data-main="1"`` belongs to the main text and one with
 from __future__ import annotations
 
 import random
+import re
 
 #: Parts that surround an article.
 AROUND = """
@@ -55,6 +56,11 @@ INSIDE = """
 <pre>{s}</pre>
 <figure><img src="i.png"><figcaption>{s}</figcaption></figure>
 <div><p>{s} {s}</p></div>
+<div>{s} {s}</div>
+<div>{s} {s} {s} {s}</div>
+{s}<br><br>{s} {s}
+<ul><li><a href="/l">{w}</a></li><li><a href="/m">{s}</a></li></ul>
+<ul><li><a href="/l">{s}</a> {s}</li><li><a href="/m">{s}</a></li><li><a href="/n">{w} {w}</a></li></ul>
 <section><h3>{w}</h3><p>{s} {s}</p></section>
 """.strip().split("\n")
 #: What holds an article; the first mark stands for its body.
@@ -64,15 +70,23 @@ HOLDERS = """
 <article data-main="1"><header><h1>{w} {w}</h1></header>BODY</article>
 <main><article data-main="1"><h1>{w}</h1>BODY</article></main>
 <main data-main="1"><h1>{w} {w}</h1>BODY</main>
+<main data-main="1">BODY</main>
+<main data-main="1" id="main">BODY</main>
 <div data-main="1" id="content"><h1>{s}</h1>BODY</div>
 <div class="container"><div data-main="1" class="entry-content article-body"><h2>{w}</h2>BODY</div></div>
 <div class="page wrapper"><div data-main="1" role="main" class="story text"><h1>{w}</h1>BODY</div></div>
 <div data-main="1" class="post-content"><p>{s} {s}</p>BODY</div>
 <section data-main="1" class="content"><h1>{w}</h1>BODY</section>
 """.strip().split("\n")
+#: The share of pages whose text stands in the page's body itself, between the parts around it.
+BARE = 0.25
+#: The share of pages without a heading over the text.
+UNTITLED = 0.3
+#: The share of pages with nothing around the text.
+ALONE = 0.2
 
 
-def labelled_pages(count: int = 240, seed: int = 5) -> list[str]:
+def labelled_pages(count: int = 400, seed: int = 5) -> list[str]:
     """``count`` pages put together from the parts above, with invented words."""
     rng = random.Random(seed)
 
@@ -90,9 +104,16 @@ def labelled_pages(count: int = 240, seed: int = 5) -> list[str]:
         body = [rng.choice(INSIDE) for _ in range(rng.randint(1, 9))]
         if rng.random() < 0.4:
             body.insert(rng.randint(1, len(body)), _apart(rng.choice(AROUND)))
-        before, after = (rng.sample(AROUND, rng.randint(1, 4)) for _ in range(2))
-        html = "".join([*before, rng.choice(HOLDERS).replace("BODY", "".join(body)), *after])
-        pages.append(f"<html><head><title>x</title></head><body>{fill(html)}</body></html>")
+        most = 0 if rng.random() < ALONE else 4
+        before, after = (rng.sample(AROUND, rng.randint(min(most, 1), most)) for _ in range(2))
+        if rng.random() < BARE:
+            start, parts = '<body data-main="1">', [*map(_apart, before), "<h1>{w} {w}</h1>", *body, *map(_apart, after)]
+        else:
+            start, parts = "<body>", [*before, rng.choice(HOLDERS).replace("BODY", "".join(body)), *after]
+        html = "".join(parts)
+        if rng.random() < UNTITLED:
+            html = re.sub("<h1>.*?</h1>", "", html)
+        pages.append(f"<html><head><title>x</title></head>{start}{fill(html)}</body></html>")
     return pages
 
 

@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from skucast.llm import language_id, token_counts
 from skucast.llm.components import connected_components
-from skucast.llm.html_text import Page, default_model, extract_main_text, marginals
+from skucast.llm.html_text import Page, default_model, extract_main_text, main_text, marginals
 from skucast.llm.labelled_pages import labelled_pages
 from skucast.llm.near_duplicates import near_duplicates
 from skucast.llm.packing import best_fit, pack_documents
@@ -219,6 +220,34 @@ def test_main_text_of_broken_and_empty_pages(spark):
     assert found == {1: f"T\n\n{text}", 2: "", 3: "", 4: "", 5: text, 6: ("long words " * 50000).strip()}
 
 
+def test_main_text_of_plain_layouts():
+    """Layouts that no training page has, with sentences made up for the test."""
+    one, two = "The river rose again in spring and the town moved its market.", "Farmers brought apples, honey and wool until the evening bells."
+    nav, end = '<nav><a href="/">Home</a> <a href="/n">News</a></nav>', "<footer>Copyright Example Press</footer>"
+    layouts = {
+        f"<article><div>{one}</div><div>{two}</div></article>": [one, two],
+        f"<article><h1>Places</h1><ul><li><a href=/a>Old town</a></li><li><a href=/b>{two}</a></li></ul></article>": ["Places", "Old town", two],
+        f"<h1>Market</h1><p>{one}</p><p>{two}</p>": ["Market", one, two],
+        f"<main><div><div>{one}</div><div>{two}</div></div></main>": [one, two],
+        f"<article>{one}<br><br>{two}</article>": [f"{one} {two}"],
+        f"<article><p>{one}</p><table><tr><td>Price</td><td>10</td></tr><tr><th>Weight<th>3</table></article>": [one, "Price 10", "Weight 3"],
+        f"<article><p>super<wbr>cali {one}</p><p>a<img src=x>b<br>c {two}</p></article>": [f"supercali {one}", f"ab c {two}"],
+    }
+    for layout, blocks in layouts.items():
+        assert main_text(f"<html><body>{nav}{layout}{end}</body></html>", default_model()) == "\n\n".join(blocks)
+    assert main_text(f"<html><body><p>{one}</p><p>{two}</p></body></html>", default_model()) == f"{one}\n\n{two}"
+
+
+def test_very_deep_pages_take_time_in_proportion():
+    def seconds(depth):
+        start = time.process_time()
+        Page("<table><tr><td>" + "<div>" * depth + "text")
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(80_000) < 30 * max(seconds(8000), 0.005)
+
+
 def test_token_totals_follow_inserts_deletes_and_revisions(spark, scratch):
     def counted(rows):
         docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").withColumn("n_tokens", F.lit("x"))
