@@ -22,8 +22,6 @@ from skucast.llm.piece_codec import decode_pieces, encode_pieces
 from skucast.llm.repeated_lines import drop_repeated_lines
 from skucast.llm.secrets import KINDS, find_secrets, spelled
 from skucast.llm.sharding import shuffle_into_shards
-from skucast.llm.token_counts import TokenTotals, count_tokens, inserted
-from skucast.session import new_run_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -44,14 +42,6 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read(spark, data_dir, "documents"), words=3, threshold=0.85)
 
 
-def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, after the first load."""
-    counted = count_tokens(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), "word_bpe_49k")
-    totals = TokenTotals(spark, new_run_dir(spark, "token-totals"))
-    totals.commit("first-load", inserted(counted))
-    return totals.read()
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; the model never saw the held-out third."""
     docs = read(spark, data_dir, "documents")
