@@ -88,7 +88,9 @@ def search_in_blocks(vectors: DataFrame, is_query: Column, k: int, index: Callab
         queries.select("id", "vec", F.size("vec").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("part"))
         .groupBy("part", "dim").applyInPandas(pack_queries, stored), f"{name}-queries")
     visits = asked.select("dim", F.col("arrays").alias("asked"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("part"))
-    near = visits.join(indexed, ["part", "dim"]).select("arrays", "asked").mapInPandas(
+    # Spark sizes the visits by the stored query blocks, before they are repeated for every shard.
+    # Taken for small, they would all be broadcast through the driver.
+    near = visits.hint("merge").join(indexed, ["part", "dim"]).select("arrays", "asked").mapInPandas(
         visit, f"query_id long, vec_id long, score {score_type}")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(

@@ -69,3 +69,9 @@ def test_few_or_no_candidates(spark, search):
     found = search(table, F.col("id") % 20 == 0, 5).collect()
     assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(0, 1, 2), (0, 2, 1)]
     assert search(table.limit(0), F.col("id") % 20 == 0, 5).count() == 0
+
+
+@pytest.mark.parametrize("search", [top_inner_products])
+def test_query_blocks_are_not_broadcast(spark, rows, search, capsys):
+    search(spark.createDataFrame(rows, SCHEMA), F.col("id") % 10 == 0, 5, shard_rows=200, block_rows=40).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
