@@ -56,11 +56,11 @@ def rates(spark: SparkSession, data_dir: str, rules: BusinessRules | None = None
     dates = read_source(spark, data_dir, "product_pages").select(F.col("fetch_date").alias("snapshot_date"))
     lo, hi = dates.agg(F.min("snapshot_date"), F.max("snapshot_date")).collect()[0]
     if lo is None:
-        return I.trailing_sales_rate(latest_line_versions(raw.limit(0)), dates, rules, days)
+        return I.trailing_sales_rate(latest_line_versions(raw.limit(0), 0), dates, rules, days)
     in_window = raw.filter(
         (F.col("order_date") >= F.lit(lo - dt.timedelta(days=days))) & (F.col("order_date") < F.lit(hi))
     ).select("line_item_id").distinct()
-    lines = latest_line_versions(raw.join(in_window, on="line_item_id", how="left_semi"))
+    lines = latest_line_versions(raw.join(in_window, on="line_item_id", how="left_semi"), raw.count())
     return I.trailing_sales_rate(lines, dates, rules, days)
 
 
