@@ -6,9 +6,9 @@ import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from skucast.session import new_run_dir
+from skucast.session import put_down as put_down
 
 
 def free_name(df: DataFrame, stem: str) -> str:
@@ -19,18 +19,6 @@ def free_name(df: DataFrame, stem: str) -> str:
     return stem
 
 
-def put_down(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back.
-
-    The written table cuts the lineage: a lost executor costs its own tasks
-    only, and later steps do not compute ``df`` again.
-    """
-    spark: SparkSession = df.sparkSession
-    path = f"{new_run_dir(spark, name)}/table"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def hand_back() -> None:
     """Return a Python worker's free memory to the machine.
 

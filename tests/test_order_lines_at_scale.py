@@ -1,4 +1,4 @@
-"""Order lines are compared in tasks of bounded size."""
+"""Order lines are compared in tasks of bounded size, and collapsed once for all facts."""
 
 import datetime as dt
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skucast.config import BusinessRules
 from skucast.operators import orders as O
+from skucast.plans.facts import SalesFacts
 from skucast.sources.tables import ORDER_LINE_ITEMS
 
 
@@ -20,3 +21,11 @@ def test_more_lines_get_more_tasks(lines, monkeypatch):
     monkeypatch.setattr(O, "LINES_PER_TASK", 50, raising=False)
     latest = O.normalize_orders(lines.unionByName(lines), BusinessRules())
     assert latest.rdd.getNumPartitions() == 40 and latest.count() == 1000
+
+
+def test_labels_and_daily_facts_share_one_pass_of_the_lines(spark, small_dir, capsys):
+    facts = SalesFacts(spark, small_dir)
+    facts.daily_of_days(facts.labels_of_days()).explain()
+    assert "line_item_id" not in capsys.readouterr().out
+    for stored, whole in ((facts.labels_table, facts.labels), (facts.daily_table, facts.daily)):
+        assert stored.exceptAll(whole).isEmpty() and whole.exceptAll(stored).isEmpty() and not stored.isEmpty()
