@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skucast.config import BusinessRules
 from skucast.operators import orders as O
-from skucast.plans.facts import SalesFacts
+from skucast.plans.facts import SalesFacts, normalize_order_lines
 from skucast.sources.tables import ORDER_LINE_ITEMS
 
 
@@ -29,3 +29,12 @@ def test_labels_and_daily_facts_share_one_pass_of_the_lines(spark, small_dir, ca
     assert "line_item_id" not in capsys.readouterr().out
     for stored, whole in ((facts.labels_table, facts.labels), (facts.daily_table, facts.daily)):
         assert stored.exceptAll(whole).isEmpty() and whole.exceptAll(stored).isEmpty() and not stored.isEmpty()
+
+
+@pytest.mark.parametrize("job", [normalize_order_lines])
+def test_jobs_deal_out_many_lines(spark, lines, scratch, monkeypatch, capsys, job):
+    monkeypatch.setattr(O, "LINES_PER_TASK", 50, raising=False)
+    lines.write.parquet(f"{scratch}/order_line_items.parquet")
+    job(spark, scratch).explain()
+    plan = capsys.readouterr().out
+    assert any("line_item_id" in step and ", 20)" in step for step in plan.splitlines() if "Exchange hashpartitioning" in step)
