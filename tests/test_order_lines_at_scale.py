@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skucast.config import BusinessRules
 from skucast.operators import orders as O
-from skucast.plans.facts import SalesFacts, normalize_order_lines
+from skucast.plans.facts import SalesFacts, normalize_order_lines, pack_sizes
 from skucast.sources.tables import ORDER_LINE_ITEMS
 
 
@@ -31,7 +31,7 @@ def test_labels_and_daily_facts_share_one_pass_of_the_lines(spark, small_dir, ca
         assert stored.exceptAll(whole).isEmpty() and whole.exceptAll(stored).isEmpty() and not stored.isEmpty()
 
 
-@pytest.mark.parametrize("job", [normalize_order_lines])
+@pytest.mark.parametrize("job", [normalize_order_lines, pack_sizes])
 def test_jobs_deal_out_many_lines(spark, lines, scratch, monkeypatch, capsys, job):
     monkeypatch.setattr(O, "LINES_PER_TASK", 50, raising=False)
     lines.write.parquet(f"{scratch}/order_line_items.parquet")
