@@ -18,7 +18,7 @@ from skucast.operators import labels as L
 from skucast.operators import orders as O
 from skucast.operators import series as S
 from skucast.plans.facts import weekly_from_daily
-from skucast.session import materialize
+from skucast.session import materialize, put_down
 from skucast.sources.tables import ORDER_LINE_COLUMNS, ORDER_LINE_ITEMS
 from skucast.sources.writers import VersionedTable, is_empty
 
@@ -93,7 +93,7 @@ class MaintainedFacts:
         version = done + 1
         # Part numbers only: as many as there are parts, whatever the lines.
         parts = [r[0] for r in arrived.select(self._part().alias("part")).distinct().collect()]
-        changes = materialize(O.line_changes(self._lines(done).filter(F.col("part").isin(parts)), arrived))
+        changes = put_down(O.line_changes(self._lines(done).filter(F.col("part").isin(parts)), arrived), "line-changes")
         # Later refreshes need nothing but what became current.
         (changes.filter("sign > 0").select(*ORDER_LINE_COLUMNS, self._part().alias("part")).hint("rebalance", "part")
          .write.mode("overwrite").partitionBy("part").parquet(f"{self.lines_path}/v={version}"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from skucast.config import BusinessRules
 from skucast.operators import orders as O
+from skucast.plans import incremental
 from skucast.plans.facts import SalesFacts, normalize_order_lines, pack_sizes
-from skucast.sources.tables import ORDER_LINE_ITEMS
+from skucast.sources.tables import ORDER_LINE_ITEMS, PRODUCT_CATEGORIES
 
 
 @pytest.fixture
@@ -38,3 +39,11 @@ def test_jobs_deal_out_many_lines(spark, lines, scratch, monkeypatch, capsys, jo
     job(spark, scratch).explain()
     plan = capsys.readouterr().out
     assert any("line_item_id" in step and ", 20)" in step for step in plan.splitlines() if "Exchange hashpartitioning" in step)
+
+
+def test_a_refresh_does_not_checkpoint_the_lines(spark, lines, scratch, monkeypatch):
+    cut, checkpoint = [], incremental.materialize
+    monkeypatch.setattr(incremental, "materialize", lambda df: cut.append(df.columns) or checkpoint(df))
+    stored = incremental.MaintainedFacts(spark, scratch)
+    stored.refresh(lines, spark.createDataFrame([], PRODUCT_CATEGORIES), spark.createDataFrame([], "sku string, inventory_date date"))
+    assert stored.version == 1 and not any("line_item_id" in columns for columns in cut)
