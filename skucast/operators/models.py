@@ -1,17 +1,16 @@
-"""Fitted forecasting models as grouped pandas tasks.
-
-Each SKU's training history is one group: Spark shuffles the weekly training
-rows by SKU and hands every group to a Python worker as an Arrow batch, where
-NumPy fits one series.  A group is one SKU's complete weeks, so its size is
-bounded by the calendar whatever the raw skew.  The input is repartitioned
-explicitly by the group keys so adaptive execution does not merge these
-CPU-heavy tasks into a few partitions.
+"""Forecasting models that run in pandas tasks over whole histories.
+
+Spark shuffles the weekly training rows by SKU and makes one row with its
+history of each SKU; NumPy then fits a batch of histories at a time.  A history
+is one SKU's complete weeks, so its size is bounded by the calendar whatever the
+raw skew.  The input is repartitioned explicitly by the group keys so adaptive
+execution does not merge these CPU-heavy tasks into a few partitions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 
 from skucast.config import ARIMA_MODEL, KALMAN_MODEL, PRETRAINED_MODEL
 from skucast.session import ship_package
-from skucast.sources.tables import FORECAST_COLUMNS
 
 _FORECAST_DDL = (
     "model_name string, sku string, forecast_week_start date, forecast_value double, lower_bound double, "
@@ -33,54 +31,55 @@ def _schema(by: Sequence[str]) -> str:
     return prefix + _FORECAST_DDL
 
 
-def _rows(keys: dict, model: str, sku: str, train_end: dt.date, run_date: dt.date, confidence: float,
-          mean: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> pd.DataFrame:
-    h = len(mean)
-    out = {k: [v] * h for k, v in keys.items()}
-    out.update(
-        model_name=[model] * h,
-        sku=[sku] * h,
-        forecast_week_start=[train_end + dt.timedelta(days=7 * (k + 1)) for k in range(h)],
-        forecast_value=mean.astype(float),
-        lower_bound=lower.astype(float),
-        upper_bound=upper.astype(float),
-        confidence_level=[float(confidence)] * h,
-        forecast_run_date=[run_date] * h,
-        train_end_week=[train_end] * h,
-    )
-    return pd.DataFrame(out)
-
-
-def _per_sku(train: DataFrame, fit: Callable, by: Sequence[str], partitions: int | None) -> DataFrame:
+def _frame(skus: pd.DataFrame, results: list[tuple | None], by: Sequence[str], model: str, run_date: dt.date,
+           confidence: float, floor: bool) -> pd.DataFrame:
+    """One row per forecast week of every SKU row that has a result (mean, lower, upper)."""
+    fitted = [i for i, result in enumerate(results) if result is not None]
+    values = np.array([results[i] for i in fitted], dtype=float)
+    horizon = values.shape[2]
+    if floor:
+        values = np.maximum(values, 0.0)
+    rows = skus.iloc[np.repeat(fitted, horizon)]
+    ahead = [dt.timedelta(days=7 * (k + 1)) for k in range(horizon)]
+    return pd.DataFrame({
+        **{b: rows[b].to_numpy() for b in by},
+        "model_name": model,
+        "sku": rows["sku"].to_numpy(),
+        "forecast_week_start": [end + step for end in skus["train_end_week"].iloc[fitted] for step in ahead],
+        "forecast_value": values[:, 0].ravel(),
+        "lower_bound": values[:, 1].ravel(),
+        "upper_bound": values[:, 2].ravel(),
+        "confidence_level": float(confidence),
+        "forecast_run_date": run_date,
+        "train_end_week": rows["train_end_week"].to_numpy(),
+    })
+
+
+def _per_sku(train: DataFrame, make_fit: Callable, model: str, run_date: dt.date, confidence: float, floor: bool,
+             by: Sequence[str], partitions: int | None = None, batch_size: int = 512) -> DataFrame:
+    """Forecasts of every SKU's history, sorted by week, from ``make_fit()``.
+
+    ``make_fit`` runs once per task; what it returns turns a list of histories
+    into a list of (mean, lower, upper), or None where there is no forecast.
+    """
     spark = train.sparkSession
     ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [*by, "sku", "week_start", "net_qty_unconstrained", "train_end_week"]
-    grouped = train.select(*cols).repartition(n, *by, "sku").groupBy(*by, "sku")
-    return grouped.applyInPandas(fit, _schema(by))
-
-
-def _series_fit(model: str, fitter: Callable, horizon: int, run_date: dt.date, confidence: float,
-                min_weeks: int, floor: bool, by: Sequence[str]):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("week_start")
-        y = pdf["net_qty_unconstrained"].to_numpy(dtype=float)
-        if len(y) < min_weeks:
-            return pd.DataFrame(columns=[*by, *FORECAST_COLUMNS])
-        try:
-            result = fitter(y, horizon, confidence)
-        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-            result = None
-        if result is None:
-            return pd.DataFrame(columns=[*by, *FORECAST_COLUMNS])
-        mean, lower, upper = (np.asarray(v, dtype=float) for v in result)
-        if floor:
-            mean, lower, upper = np.maximum(mean, 0.0), np.maximum(lower, 0.0), np.maximum(upper, 0.0)
-        keys = {b: int(pdf[b].iloc[0]) for b in by}
-        return _rows(keys, model, str(pdf["sku"].iloc[0]), pdf["train_end_week"].iloc[0], run_date,
-                     confidence, mean, lower, upper)
-
-    return fit
+    weeks = F.sort_array(F.collect_list(F.struct("week_start", "net_qty_unconstrained")))
+    histories = train.select(*by, "sku", "week_start", "net_qty_unconstrained", "train_end_week").repartition(
+        n, *by, "sku").groupBy(*by, "sku", "train_end_week").agg(
+        F.transform(weeks, lambda week: week["net_qty_unconstrained"].cast("double")).alias("history"))
+
+    def forecast(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fit = make_fit()
+        for batch in batches:
+            for start in range(0, len(batch), batch_size):
+                skus = batch.iloc[start: start + batch_size]
+                results = fit([np.asarray(h, dtype=float) for h in skus["history"]])
+                if any(result is not None for result in results):
+                    yield _frame(skus, results, by, model, run_date, confidence, floor)
+
+    return histories.mapInPandas(forecast, _schema(by))
 
 
 def forecast_kalman(train: DataFrame, horizon_weeks: int, run_date: dt.date, confidence: float = 0.9,
@@ -90,11 +89,13 @@ def forecast_kalman(train: DataFrame, horizon_weeks: int, run_date: dt.date, con
     Series shorter than ``min_weeks`` and failed fits are skipped; value and
     both bounds are floored at 0.
     """
-    from skucast.functions.statespace import fit_local_linear_trend
+    from skucast.functions.statespace import fit_local_linear_trends
 
-    fit = _series_fit(KALMAN_MODEL, fit_local_linear_trend, horizon_weeks, run_date, confidence, min_weeks,
-                      True, by)
-    return _per_sku(train, fit, by, partitions)
+    def fit(histories: list[np.ndarray]) -> list[tuple | None]:
+        # Without its weeks, a short series has no fit.
+        return fit_local_linear_trends([h if len(h) >= min_weeks else h[:0] for h in histories], horizon_weeks, confidence)
+
+    return _per_sku(train, lambda: fit, KALMAN_MODEL, run_date, confidence, True, by, partitions)
 
 
 def forecast_arima(train: DataFrame, horizon_weeks: int, run_date: dt.date, confidence: float = 0.9,
@@ -104,13 +105,12 @@ def forecast_arima(train: DataFrame, horizon_weeks: int, run_date: dt.date, conf
     Every SKU with training rows gets a forecast (short series fall back to the
     mean); value and both bounds are floored at 0.
     """
-    from skucast.functions.statespace import fit_auto_arima
+    from skucast.functions.statespace import fit_auto_arimas
 
-    def fitter(y, h, c):
-        return fit_auto_arima(y, h, c, max_order)
+    def fit(histories: list[np.ndarray]) -> list[tuple | None]:
+        return fit_auto_arimas(histories, horizon_weeks, confidence, max_order)
 
-    fit = _series_fit(ARIMA_MODEL, fitter, horizon_weeks, run_date, confidence, 1, True, by)
-    return _per_sku(train, fit, by, partitions)
+    return _per_sku(train, lambda: fit, ARIMA_MODEL, run_date, confidence, True, by, partitions)
 
 
 def default_predictor():
@@ -131,33 +131,11 @@ def forecast_pretrained(
 ) -> DataFrame:
     """Distributed batch inference of a pretrained predictor over every SKU's history.
 
-    Histories are built per SKU (sorted by week) and streamed to
-    ``mapInPandas``; the predictor is created once per task and called on
-    batches of histories.  No per-series fit and no flooring.
+    The predictor is created once per task and called on batches of histories,
+    each sorted by week.  No per-series fit and no flooring.
     """
-    spark = train.sparkSession
-    ship_package(spark)
-    hist = train.groupBy(*by, "sku", "train_end_week").agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct("week_start", "net_qty_unconstrained"))),
-            lambda s: s.getField("net_qty_unconstrained"),
-        ).alias("history")
-    )
-    schema = _schema(by)
-
-    def infer(batches):
+    def load() -> Callable:
         predictor = predictor_factory()
-        for pdf in batches:
-            for start in range(0, len(pdf), batch_size):
-                chunk = pdf.iloc[start: start + batch_size]
-                histories = [np.asarray(h, dtype=float) for h in chunk["history"]]
-                preds = predictor.predict(histories, horizon_weeks, confidence)
-                frames = []
-                for (_, row), (mean, lower, upper) in zip(chunk.iterrows(), preds):
-                    keys = {b: int(row[b]) for b in by}
-                    frames.append(_rows(keys, model_name, row["sku"], row["train_end_week"], run_date,
-                                        confidence, np.asarray(mean), np.asarray(lower), np.asarray(upper)))
-                if frames:
-                    yield pd.concat(frames, ignore_index=True)
-
-    return hist.mapInPandas(infer, schema)
+        return lambda histories: list(predictor.predict(histories, horizon_weeks, confidence))
+
+    return _per_sku(train, load, model_name, run_date, confidence, False, by, batch_size=batch_size)

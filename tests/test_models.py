@@ -5,7 +5,8 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from skucast.functions.statespace import ExpSmoothingPredictor, fit_auto_arima, fit_local_linear_trend
+from skucast.functions.statespace import (ExpSmoothingPredictor, fit_auto_arima, fit_auto_arimas, fit_local_linear_trend,
+                                          fit_local_linear_trends)
 from skucast.operators import models as M
 
 
@@ -91,3 +92,22 @@ def test_arima_minimum_history_is_a_setting():
     y = np.array([1.0, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12])
     assert np.ptp(fit_auto_arima(y, 3, 0.9, min_weeks=13)[0]) == 0
     assert np.ptp(fit_auto_arima(y, 3, 0.9, min_weeks=12)[0]) > 0
+
+
+def test_series_fitted_together_equal_series_fitted_alone():
+    rng = np.random.default_rng(5)
+    series = [np.maximum(20 + np.cumsum(rng.normal(0, 2, n)), 0) for n in rng.integers(1, 90, 70)]
+    series += [np.full(20, 7.0), np.array([1.0, np.nan] * 10), np.empty(0)]
+    for alone, together in ((fit_local_linear_trend, fit_local_linear_trends), (fit_auto_arima, fit_auto_arimas)):
+        for y, found in zip(series, together(series, 10, 0.9), strict=True):
+            own = alone(y, 10, 0.9)
+            assert (own is None) == (found is None) and (own is None or np.allclose(own, found, rtol=1e-9))
+
+
+def test_models_get_many_histories_at_a_time(spark, capsys):
+    train = _train(spark, {f"s{i}": 9 for i in range(60)})
+    for fit in (M.forecast_kalman, M.forecast_arima):
+        forecasts = fit(train, 10, dt.date(2025, 12, 18))
+        forecasts.explain()
+        assert "FlatMapGroupsInPandas" not in (plan := capsys.readouterr().out) and "MapInPandas" in plan
+        assert forecasts.count() == 600
