@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skucast.config import BusinessRules
 from skucast.operators import orders as O
+from skucast.plans import facts as facts_jobs
 from skucast.plans import incremental
 from skucast.plans.facts import SalesFacts, normalize_order_lines, pack_sizes
 from skucast.sources.tables import ORDER_LINE_ITEMS, PRODUCT_CATEGORIES
@@ -41,6 +42,13 @@ def test_jobs_deal_out_many_lines(spark, lines, scratch, monkeypatch, capsys, jo
     assert any("line_item_id" in step and ", 20)" in step for step in plan.splitlines() if "Exchange hashpartitioning" in step)
 
 
+def test_days_are_summed_without_the_columns_of_the_exclusions(spark, small_dir, monkeypatch, capsys):
+    monkeypatch.setattr(facts_jobs, "put_down", lambda df, name: df)
+    SalesFacts(spark, small_dir).sku_days.explain()
+    keys = [step for step in capsys.readouterr().out.splitlines() if "SortAggregate" in step and "order_date" in step.split("functions")[0]]
+    assert keys and not any("customer_name" in step for step in keys)
+
+
 def test_a_refresh_does_not_checkpoint_the_lines(spark, lines, scratch, monkeypatch):
     cut, checkpoint = [], incremental.materialize
     monkeypatch.setattr(incremental, "materialize", lambda df: cut.append(df.columns) or checkpoint(df))
