@@ -11,6 +11,8 @@ from skucast.plans import facts as facts_jobs
 from skucast.plans import incremental
 from skucast.plans.facts import SalesFacts, normalize_order_lines, pack_sizes
 from skucast.sources.tables import ORDER_LINE_ITEMS, PRODUCT_CATEGORIES
+from skucast.streaming import daily_sales
+from skucast.streaming.jobs import streaming_daily_sales
 
 
 @pytest.fixture
@@ -42,6 +44,16 @@ def test_jobs_deal_out_many_lines(spark, lines, scratch, monkeypatch, capsys, jo
     assert any("line_item_id" in step and ", 20)" in step for step in plan.splitlines() if "Exchange hashpartitioning" in step)
 
 
+def test_a_stream_deals_out_many_lines(spark, lines, scratch, monkeypatch):
+    monkeypatch.setattr(O, "LINES_PER_TASK", 50)
+    usual, tasks, fold = spark.conf.get("spark.sql.shuffle.partitions"), [], daily_sales.apply_batch
+    monkeypatch.setattr(daily_sales, "apply_batch", lambda table, log, updates, n: tasks.append(updates.rdd.getNumPartitions()) or fold(table, log, updates, n))
+    lines.write.parquet(f"{scratch}/order_line_items.parquet")
+    spark.createDataFrame([], PRODUCT_CATEGORIES).write.parquet(f"{scratch}/product_categories.parquet")
+    streaming_daily_sales(spark, scratch)
+    assert set(tasks) == {20} and spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_days_are_summed_without_the_columns_of_the_exclusions(spark, small_dir, monkeypatch, capsys):
     monkeypatch.setattr(facts_jobs, "put_down", lambda df, name: df)
     SalesFacts(spark, small_dir).sku_days.explain()
