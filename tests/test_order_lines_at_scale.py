@@ -27,6 +27,12 @@ def test_more_lines_get_more_tasks(lines, monkeypatch):
     assert latest.rdd.getNumPartitions() == 40 and latest.count() == 1000
 
 
+def test_tasks_with_many_lines_are_not_merged(lines, monkeypatch):
+    monkeypatch.setattr(O, "LINES_PER_TASK", 400)
+    per_task = O.normalize_orders(lines, BusinessRules()).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] <= 400
+
+
 def test_labels_and_daily_facts_share_one_pass_of_the_lines(spark, small_dir, capsys):
     facts = SalesFacts(spark, small_dir)
     facts.daily_of_days(facts.labels_of_days()).explain()
