@@ -46,15 +46,17 @@ def run_stored_evaluation(
     settings: ForecastSettings | None = None,
     fitted: tuple = (),
     include_landed: bool = True,
+    facts: SalesFacts | None = None,
 ) -> DataFrame:
     """Evaluation run over the naive model, landed vintages and any ``fitted`` model builders.
 
     ``fitted`` holds callables ``train -> forecasts`` for models
     fitted in this run; their vintages are written next to the naive one.
+    Runs that share ``facts`` collapse the order lines once.
     Returns the winners table.
     """
     s = settings or ForecastSettings()
-    facts = SalesFacts(spark, data_dir, settings=s)
+    facts = facts or SalesFacts(spark, data_dir, settings=s)
     build = run_facts_build(facts, f"{warehouse}/facts")
     failures = build.blocking_failures()
     if failures:
@@ -98,14 +100,14 @@ def fitted_models(s: ForecastSettings, by: tuple = ()) -> tuple:
 
 
 def run_evaluation(spark: SparkSession, data_dir: str, warehouse: str,
-                   settings: ForecastSettings | None = None) -> DataFrame:
+                   settings: ForecastSettings | None = None, facts: SalesFacts | None = None) -> DataFrame:
     """Evaluation run: all four models fitted at the holdout, scored, winners refreshed and snapshotted."""
     s = settings or ForecastSettings()
-    return run_stored_evaluation(spark, data_dir, warehouse, s, fitted_models(s), include_landed=False)
+    return run_stored_evaluation(spark, data_dir, warehouse, s, fitted_models(s), include_landed=False, facts=facts)
 
 
 def run_production(spark: SparkSession, data_dir: str, warehouse: str,
-                   settings: ForecastSettings | None = None) -> DataFrame:
+                   settings: ForecastSettings | None = None, facts: SalesFacts | None = None) -> DataFrame:
     """Production run at holdout 0: facts, all models, vintages, demand table and display.
 
     Reads the stored winners of the warehouse and never rebuilds them; a
@@ -113,7 +115,7 @@ def run_production(spark: SparkSession, data_dir: str, warehouse: str,
     Returns the demand table.
     """
     s = replace(settings or ForecastSettings(), holdout_weeks=0)
-    facts = SalesFacts(spark, data_dir, settings=s)
+    facts = facts or SalesFacts(spark, data_dir, settings=s)
     build = run_facts_build(facts, f"{warehouse}/facts")
     failures = build.blocking_failures()
     if failures:
@@ -178,9 +180,9 @@ def evaluation_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def production_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly cycle: an evaluation run refreshes the winners, then production
     at holdout 0 reuses them; returns the demand table."""
-    warehouse = new_run_dir(spark, "weekly-cycle")
-    run_evaluation(spark, data_dir, warehouse)
-    return run_production(spark, data_dir, warehouse)
+    warehouse, facts = new_run_dir(spark, "weekly-cycle"), SalesFacts(spark, data_dir)
+    run_evaluation(spark, data_dir, warehouse, facts=facts)
+    return run_production(spark, data_dir, warehouse, facts=facts)
 
 
 def holdout_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

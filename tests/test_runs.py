@@ -43,6 +43,19 @@ def test_winners_and_demand_are_tested_before_they_are_stored(spark):
             runs.sound(spark.createDataFrame(bad, schema), name)
 
 
+def test_the_weekly_cycle_collapses_the_order_lines_once(spark, small_dir, monkeypatch):
+    used = []
+    monkeypatch.setattr(runs, "run_facts_build", lambda facts, out_dir: used.append(facts.sku_days) or FactsBuild(spark, out_dir))
+    monkeypatch.setattr(FactsBuild, "blocking_failures", lambda self: [("unique", "daily", "sku")])
+    for name in ("run_evaluation", "run_production"):
+        def begun(*args, run=getattr(runs, name), **shared):
+            with pytest.raises(DataTestFailure):
+                run(*args, **shared)
+        monkeypatch.setattr(runs, name, begun)
+    runs.production_forecast_run(spark, small_dir)
+    assert len(used) == 2 and used[0] is used[1]
+
+
 def test_settings_leave_models_out():
     settings = runs.ForecastSettings(left_out_models=(runs.KALMAN_MODEL,))
     assert len(runs.fitted_models(settings)) == len(runs.fitted_models(runs.ForecastSettings())) - 1
